@@ -20,6 +20,8 @@ MODULES = [
     "staffwise.operators.constraints",
     "staffwise.operators.scorecards",
     "staffwise.operators.upkeep",
+    "staffwise.plans.refresh",
+    "staffwise.streaming.live_counts",
 ]
 
 
