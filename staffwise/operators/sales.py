@@ -295,3 +295,23 @@ SELECT job_title, count(*) AS jobs, {sql.mean_money("bill_rate")} AS avg_bill_ra
 FROM (SELECT DISTINCT job_id, job_title, bill_rate FROM jobs WHERE bill_rate IS NOT NULL)
 GROUP BY job_title HAVING count(*) >= 3
 """
+
+
+@reads_tables
+def client_funnel_counts(t: Tables) -> DataFrame:
+    """Applications per client and current stage: the funnel report split by client.
+
+    Applications with a missing job are left out. Counted per (job, stage) before the join to
+    `jobs`, so the hot job reaches it as a handful of rows.
+    """
+    per_job = applications_by_id(t, "job_id", "stage").groupBy("job_id", "stage").agg(F.count("*").alias("n"))
+    g = per_job.join(jobs_of(t, "client_name"), "job_id").groupBy("client_name", "stage").agg(
+        F.sum("n").cast("long").alias("applications")
+    )
+    return g.orderBy(F.asc_nulls_last("client_name"), F.desc("applications"), F.asc_nulls_last("stage"))
+
+
+CLIENT_FUNNEL_COUNTS_SQL = """
+SELECT j.client_name, a.stage, count(DISTINCT a.application_id) AS applications
+FROM applications a JOIN jobs j ON a.job_id = j.job_id GROUP BY j.client_name, a.stage
+"""
