@@ -18,16 +18,24 @@ from pyspark.sql import functions as F
 from staffwise.sources.tables import Tables
 
 
-def unique_rows(df: DataFrame, key: str, *cols: str) -> DataFrame:
+def unique_rows(df: DataFrame, key: str, *cols: str, ident: str | None = None) -> DataFrame:
     """`cols` of `df` with repeated deliveries dropped, hash-partitioned on `key`.
 
-    Copies agree on `key`, so they land in one partition and the de-duplication needs no shuffle of
-    its own; a later join or group on `key` reuses the same partitioning. `key` must spread rows
-    evenly: a table's own id or application_id, never a job or candidate id, which can be hot.
+    `ident` is the table's own id (default: `key`). Copies share their id, so one row per id is
+    kept; the other columns ride along as `first()` values, which Catalyst prunes when a report
+    does not use them. When `key` is the id, the de-duplication is an ordinary aggregate with
+    map-side combining. When `key` is another column (application_id for a child table), rows are
+    hash-partitioned on `key` first: copies still meet in one partition, and the join or
+    aggregation on `key` that follows reuses the partitioning instead of shuffling again. `key` must
+    spread rows evenly: an id or application_id, never a job or candidate id, which can be hot.
     Filter before calling, so the shuffle only carries rows that matter.
     """
-    keep = list(dict.fromkeys([key, *cols]))
-    return df.select(*keep).repartition(key).dropDuplicates()
+    ident = ident or key
+    keep = list(dict.fromkeys([key, ident, *cols]))
+    rows = df.select(*keep)
+    if ident == key:
+        return rows.dropDuplicates([key])
+    return rows.repartition(key).dropDuplicates([ident, key])
 
 
 def applications_by_id(t: Tables, *cols: str) -> DataFrame:
@@ -37,7 +45,7 @@ def applications_by_id(t: Tables, *cols: str) -> DataFrame:
 
 def placements_by_application(t: Tables, *cols: str) -> DataFrame:
     """One row per placement, partitioned by application_id for the join to applications."""
-    return unique_rows(t.placements, "application_id", "placement_id", *cols)
+    return unique_rows(t.placements, "application_id", "placement_id", *cols, ident="placement_id")
 
 
 def placements_with_job(t: Tables, *cols: str) -> DataFrame:
@@ -83,7 +91,7 @@ def per_application_activity(t: Tables) -> DataFrame:
     is decided by the caller's join. One row per application_id with any child row.
     """
     zero = F.lit(0).cast("long")
-    i = unique_rows(t.interviews, "application_id", "interview_id").groupBy("application_id").agg(
+    i = unique_rows(t.interviews, "application_id", "interview_id", ident="interview_id").groupBy("application_id").agg(
         F.count("*").alias("interviews"), zero.alias("offers"), zero.alias("accepted_offers"), zero.alias("placements")
     )
     o = t.offers.select("application_id", "offer_id", "result").groupBy("application_id").agg(
@@ -92,7 +100,7 @@ def per_application_activity(t: Tables) -> DataFrame:
         F.count(F.when(F.col("result") == "accepted", 1)).alias("accepted_offers"),
         zero.alias("placements"),
     )
-    p = unique_rows(t.placements, "application_id", "placement_id").groupBy("application_id").agg(
+    p = unique_rows(t.placements, "application_id", "placement_id", ident="placement_id").groupBy("application_id").agg(
         zero.alias("interviews"), zero.alias("offers"), zero.alias("accepted_offers"), F.count("*").alias("placements")
     )
     counts = ["interviews", "offers", "accepted_offers", "placements"]
