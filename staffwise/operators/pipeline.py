@@ -290,3 +290,9 @@ __all__ = [
     "time_to_fill",
     "weekly_placement_trend",
 ]
+
+
+@reads_tables
+def placement_status_counts(t: Tables) -> DataFrame:
+    """Placements in every status with the count named `count` (the pipeline report's spelling)."""
+    return placements_by_status(t).withColumnRenamed("placements", "count")

@@ -315,3 +315,9 @@ CLIENT_FUNNEL_COUNTS_SQL = """
 SELECT j.client_name, a.stage, count(DISTINCT a.application_id) AS applications
 FROM applications a JOIN jobs j ON a.job_id = j.job_id GROUP BY j.client_name, a.stage
 """
+
+
+@reads_tables
+def client_job_counts(t: Tables) -> DataFrame:
+    """The check run after a load: openings per client, the count named `jobs`."""
+    return jobs_opened_by_client(t).withColumnRenamed("jobs_opened", "jobs")

@@ -1,0 +1,49 @@
+"""Generated tables: the requested sizes, every declared constraint met, and the same rows however
+the work is partitioned."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import functions as F
+
+from staffwise.model import TABLE_NAMES
+from staffwise.operators.constraints import violation_counts
+from staffwise.sources.generate import generate_tables, sample_pairs, generate_candidates, generate_jobs
+
+
+def test_generated_tables_meet_every_constraint(spark):
+    t = generate_tables(spark, seed=7, candidates=300, jobs=80, applications=900, work_dir=tempfile.mkdtemp())
+    assert t.candidates.count() == 300 and t.jobs.count() == 80 and t.applications.count() == 900
+    assert violation_counts(t).count() == 0
+    assert t.interviews.count() > 0 and t.offers.count() > 0 and t.placements.count() > 0
+    # Offered and placed applications always get an offer; placed ones are accepted.
+    placed = t.applications.where(F.col("stage") == "placed").select("application_id")
+    assert placed.join(t.offers.where(F.col("result") == "accepted"), "application_id", "left_anti").count() == 0
+
+
+def test_generation_does_not_depend_on_partitioning(spark):
+    def rows():
+        t = generate_tables(spark, seed=3, candidates=120, jobs=30, applications=400, work_dir=tempfile.mkdtemp())
+        return {name: sorted(map(tuple, df.collect())) for name, df in t.items()}
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = rows()
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = rows()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for name in TABLE_NAMES:
+        assert a[name] == b[name], name
+
+
+def test_pair_sample_is_capped_and_distinct(spark):
+    c = generate_candidates(spark, 1, n=6)
+    j = generate_jobs(spark, 1, n=5)
+    every = sample_pairs(c, j, 1, 1000, tempfile.mkdtemp()).collect()
+    assert len(every) == 30 and len({(r.candidate_id, r.job_id) for r in every}) == 30
+    assert sorted(r.application_id for r in every) == list(range(1, 31))
+    some = sample_pairs(c, j, 1, 10, tempfile.mkdtemp()).collect()
+    assert len({(r.candidate_id, r.job_id) for r in some}) == 10
