@@ -1,4 +1,4 @@
-"""Text fragments for the DuckDB statements kept beside each report as its reference definition.
+"""Text fragments for the DuckDB statements kept beside each report as a definition of its result.
 
 DuckDB divides decimals in floating point, so `round(57/800, 4)` gives 0.0712. These fragments
 round exactly with integer arithmetic instead: half away from zero, like the reports.

@@ -1,4 +1,4 @@
-"""Every report that keeps a reference statement beside it must return the same rows as DuckDB.
+"""Every report that keeps a DuckDB statement beside it must return the same rows as that statement.
 
 Run on the smallest scale and on the odd copy (nulls, repeated rows, repeated keys).
 """
@@ -45,7 +45,7 @@ PAIRS = pairs()
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_matches_reference_sql(spark, root, folder, name, fn, sql):
+def test_matches_its_statement(spark, root, folder, name, fn, sql):
     path = f"{root}/{folder}"
     got = rows_of_spark(fn(spark, path))
     want = rows_of_duck(duck(path), sql)
