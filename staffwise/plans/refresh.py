@@ -91,7 +91,7 @@ def _run(fn: Callable[..., DataFrame], name: str, t: Tables, as_of: datetime) ->
     return fn(t, as_of=as_of) if name in USES_AS_OF else fn(t)
 
 
-def _publish_all(spark: SparkSession, results: dict[str, DataFrame], output: str, parallel: int = 4) -> dict[str, int]:
+def _publish_all(spark: SparkSession, results: dict[str, DataFrame], output: str, parallel: int = 8) -> dict[str, int]:
     """Write each result to staging and publish it; `parallel` Spark jobs run at once, so small
     reports share the cluster instead of queueing behind each other."""
     run_id = storage.new_run_id()
