@@ -21,7 +21,7 @@ __all__ = ["placements_by_status", "weekly_placement_trend"]
 
 
 def _placements(t: Tables, *cols: str) -> DataFrame:
-    return unique_rows(t.placements, "placement_id", *cols)
+    return unique_rows(t.placements, "placement_id", *cols, done=t.deduplicated)
 
 
 @reads_tables
@@ -82,7 +82,7 @@ def _early(days: int):
 def early_termination_rate(t: Tables, days: int = 30) -> DataFrame:
     """Share of ended placements that lasted `days` or fewer (negative lengths included), unrounded."""
     ended = t.placements.where(has_ended())
-    return unique_rows(ended, "placement_id", "start_date", "end_date").agg(
+    return unique_rows(ended, "placement_id", "start_date", "end_date", done=t.deduplicated).agg(
         ratio(_early(days), F.count("*")).alias("early_termination_rate")
     )
 
@@ -120,7 +120,7 @@ FROM g WHERE ended_placements >= 3
 @reads_tables
 def avg_days_active(t: Tables) -> DataFrame:
     """Mean length in days of ended placements (same-day end is 0), rounded to 2 places."""
-    ended = unique_rows(t.placements.where(has_ended()), "placement_id", "start_date", "end_date")
+    ended = unique_rows(t.placements.where(has_ended()), "placement_id", "start_date", "end_date", done=t.deduplicated)
     d = days_between("end_date", "start_date")
     return ended.agg(mean_of(F.sum(d), F.count(d), 2, scale=0).alias("avg_days_active"))
 

@@ -95,7 +95,7 @@ FROM aged GROUP BY 1
 def funnel_counts(t: Tables) -> DataFrame:
     """Applications per current stage; read largest first, it is also the drop-off report."""
     return (
-        unique_rows(t.applications, "application_id", "stage")
+        unique_rows(t.applications, "application_id", "stage", done=t.deduplicated)
         .groupBy("stage")
         .agg(F.count("*").alias("applications"))
         .orderBy(F.desc("applications"), F.asc_nulls_last("stage"))
@@ -114,7 +114,7 @@ def funnel_conversion(t: Tables) -> DataFrame:
     Stages are current, not cumulative, so a ratio can exceed 1. Empty input gives zeros and NULL
     ratios.
     """
-    apps = unique_rows(t.applications, "application_id", "stage")
+    apps = unique_rows(t.applications, "application_id", "stage", done=t.deduplicated)
     counts = apps.agg(*[count_where(F.col("stage") == s).alias(s) for s in FUNNEL])
     names = ["applied_to_screened", "screened_to_submitted", "submitted_to_interview", "interview_to_offer", "offer_to_place"]
     return counts.select(
@@ -219,7 +219,7 @@ FROM offers
 def placements_by_status(t: Tables) -> DataFrame:
     """Placements in every stored status (not only active), most common first."""
     return (
-        unique_rows(t.placements, "placement_id", "status")
+        unique_rows(t.placements, "placement_id", "status", done=t.deduplicated)
         .groupBy("status")
         .agg(F.count("*").alias("placements"))
         .orderBy(F.desc("placements"), F.asc_nulls_last("status"))
@@ -246,7 +246,7 @@ def avg_placement_margin(t: Tables) -> DataFrame:
 
     A zero bill rate leaves the fraction's mean instead of failing it.
     """
-    p = unique_rows(t.placements, "placement_id", "bill_rate", "pay_rate")
+    p = unique_rows(t.placements, "placement_id", "bill_rate", "pay_rate", done=t.deduplicated)
     dollars, pct = margin_means(None, None)
     return p.agg(dollars.alias("avg_margin"), pct.alias("avg_margin_pct"))
 
@@ -263,7 +263,7 @@ FROM p
 def weekly_placement_trend(t: Tables) -> DataFrame:
     """Placement starts per ISO week (Monday 00:00 UTC), weeks without starts omitted."""
     return (
-        unique_rows(t.placements, "placement_id", "start_date")
+        unique_rows(t.placements, "placement_id", "start_date", done=t.deduplicated)
         .where(F.col("start_date").isNotNull())
         .groupBy(week_start("start_date").alias("week"))
         .agg(F.count("*").alias("placements"))

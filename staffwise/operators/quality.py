@@ -30,7 +30,7 @@ def dq_negative_margin(t: Tables) -> DataFrame:
     """Placements paying the consultant more than the client is billed; the excess is positive."""
     bad = t.placements.where(F.col("pay_rate") > F.col("bill_rate"))
     return (
-        unique_rows(bad, "placement_id", "application_id", "pay_rate", "bill_rate")
+        unique_rows(bad, "placement_id", "application_id", "pay_rate", "bill_rate", done=t.deduplicated)
         .withColumn("negative_margin", F.col("pay_rate") - F.col("bill_rate"))
         .orderBy(F.desc("negative_margin"), "placement_id")
     )
@@ -48,7 +48,7 @@ _PLACEMENT_DATES = ("placement_id", "application_id", "status", "start_date", "e
 def dq_active_with_end_date(t: Tables) -> DataFrame:
     """Placements with status exactly 'active' that already have an end date."""
     bad = t.placements.where((F.col("status") == "active") & F.col("end_date").isNotNull())
-    return unique_rows(bad, *_PLACEMENT_DATES).orderBy(F.desc("end_date"), "placement_id")
+    return unique_rows(bad, *_PLACEMENT_DATES, done=t.deduplicated).orderBy(F.desc("end_date"), "placement_id")
 
 
 DQ_ACTIVE_WITH_END_DATE_SQL = """
@@ -61,7 +61,7 @@ FROM placements WHERE status = 'active' AND end_date IS NOT NULL
 def dq_ended_without_end_date(t: Tables) -> DataFrame:
     """Placements marked 'ended' or 'terminated' with no end date."""
     bad = t.placements.where(F.col("status").isin("ended", "terminated") & F.col("end_date").isNull())
-    return unique_rows(bad, *_PLACEMENT_DATES)
+    return unique_rows(bad, *_PLACEMENT_DATES, done=t.deduplicated)
 
 
 DQ_ENDED_WITHOUT_END_DATE_SQL = """
@@ -74,7 +74,7 @@ FROM placements WHERE status IN ('ended', 'terminated') AND end_date IS NULL
 def dq_end_before_start(t: Tables) -> DataFrame:
     """Placements ending strictly before they start."""
     bad = t.placements.where(F.col("end_date") < F.col("start_date"))
-    return unique_rows(bad, "placement_id", "application_id", "start_date", "end_date")
+    return unique_rows(bad, "placement_id", "application_id", "start_date", "end_date", done=t.deduplicated)
 
 
 DQ_END_BEFORE_START_SQL = """
@@ -108,7 +108,7 @@ WHERE status = 'filled' AND NOT EXISTS (
 def dq_placed_without_placement(t: Tables) -> DataFrame:
     """Applications at stage exactly 'placed' with no placement row."""
     placed = t.applications.where(F.col("stage") == "placed")
-    rows = unique_rows(placed, "application_id", "candidate_id", "job_id", "stage", "applied_at")
+    rows = unique_rows(placed, "application_id", "candidate_id", "job_id", "stage", "applied_at", done=t.deduplicated)
     return rows.join(_ids(t.placements), "application_id", "left_anti").orderBy(F.desc("applied_at"), "application_id")
 
 
@@ -160,7 +160,7 @@ def dq_stale_pending_interviews(t: Tables, as_of: datetime = DEFAULT_AS_OF, days
     """Interviews still 'pending' and scheduled strictly more than `days` x 24 hours before `as_of`."""
     cutoff = instant(as_of - timedelta(days=days))
     bad = t.interviews.where((F.col("result") == "pending") & (F.col("scheduled_at") < cutoff))
-    return unique_rows(bad, "interview_id", "application_id", "scheduled_at", "result").orderBy(
+    return unique_rows(bad, "interview_id", "application_id", "scheduled_at", "result", done=t.deduplicated).orderBy(
         "scheduled_at", "interview_id"
     )
 
@@ -196,7 +196,7 @@ def dq_rejected_at_wrong_stage(t: Tables) -> DataFrame:
     bad = t.applications.where(
         F.col("rejected_at").isNotNull() & F.col("stage").isNotNull() & ~F.col("stage").isin("rejected", "withdrawn")
     )
-    return unique_rows(bad, *_REJECTION).orderBy(F.desc("rejected_at"), "application_id")
+    return unique_rows(bad, *_REJECTION, done=t.deduplicated).orderBy(F.desc("rejected_at"), "application_id")
 
 
 DQ_REJECTED_AT_WRONG_STAGE_SQL = """
@@ -209,7 +209,7 @@ WHERE rejected_at IS NOT NULL AND stage IS NOT NULL AND stage NOT IN ('rejected'
 def dq_rejected_without_timestamp(t: Tables) -> DataFrame:
     """Stage exactly 'rejected' or 'withdrawn' with no rejection time."""
     bad = t.applications.where(F.col("stage").isin("rejected", "withdrawn") & F.col("rejected_at").isNull())
-    return unique_rows(bad, *_REJECTION).orderBy(F.desc("applied_at"), "application_id")
+    return unique_rows(bad, *_REJECTION, done=t.deduplicated).orderBy(F.desc("applied_at"), "application_id")
 
 
 DQ_REJECTED_WITHOUT_TIMESTAMP_SQL = """
@@ -249,7 +249,7 @@ WHERE bill_rate IS NULL AND job_type IS NOT NULL AND job_type <> 'perm'
 
 
 def _orphans(t: Tables, column: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
-    apps = unique_rows(t.applications, "application_id", column)
+    apps = unique_rows(t.applications, "application_id", column, done=t.deduplicated)
     keys = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
     return apps.join(keys, column, "left_anti").agg(F.count("*").alias(name))
 
@@ -281,7 +281,7 @@ WHERE a.job_id IS NULL OR NOT EXISTS (SELECT 1 FROM jobs j WHERE j.job_id = a.jo
 @reads_tables
 def dq_placement_without_offer(t: Tables) -> DataFrame:
     """Placements whose application never received an offer of any result."""
-    rows = unique_rows(t.placements, "placement_id", "application_id", "start_date")
+    rows = unique_rows(t.placements, "placement_id", "application_id", "start_date", done=t.deduplicated)
     return rows.join(_ids(t.offers), "application_id", "left_anti").select("placement_id", "application_id", "start_date")
 
 

@@ -17,7 +17,7 @@ from staffwise.sources.tables import Tables, reads_tables
 def candidates_by_source(t: Tables) -> DataFrame:
     """Candidates per recorded source (exact text, NULL its own group), most first."""
     return (
-        unique_rows(t.candidates, "candidate_id", "source")
+        unique_rows(t.candidates, "candidate_id", "source", done=t.deduplicated)
         .groupBy("source")
         .agg(F.count("*").alias("candidates"))
         .orderBy(F.desc("candidates"), F.asc_nulls_last("source"))
@@ -41,7 +41,7 @@ def placements_per_candidate(t: Tables) -> DataFrame:
 
 
 def _placement_rate(t: Tables, keys: list[str]) -> DataFrame:
-    cands = unique_rows(t.candidates, "candidate_id", *keys)
+    cands = unique_rows(t.candidates, "candidate_id", *keys, done=t.deduplicated)
     joined = cands.join(placements_per_candidate(t), "candidate_id", "left")
     return joined.groupBy(*keys).agg(
         F.count("*").alias("candidates"), F.coalesce(F.sum("placed"), F.lit(0)).cast("long").alias("placements")
@@ -109,7 +109,7 @@ FROM g WHERE candidates >= 5
 
 
 def _interviews(t: Tables) -> DataFrame:
-    return unique_rows(t.interviews, "interview_id", "result")
+    return unique_rows(t.interviews, "interview_id", "result", done=t.deduplicated)
 
 
 @reads_tables
@@ -179,7 +179,7 @@ def offer_acceptance_by_skill(t: Tables, min_offers: int = 5) -> DataFrame:
         .groupBy("candidate_id")
         .agg(F.sum("offers").alias("offers"), F.sum("accepted").alias("accepted"))
     )
-    cands = unique_rows(t.candidates, "candidate_id", "primary_skill")
+    cands = unique_rows(t.candidates, "candidate_id", "primary_skill", done=t.deduplicated)
     g = (
         per_cand.join(cands, "candidate_id")
         .groupBy("primary_skill")
@@ -210,7 +210,7 @@ def rejection_reasons(t: Tables) -> DataFrame:
     """Reasons over applications carrying a rejection time, whatever their stage; NULL is a group."""
     rejected = t.applications.where(F.col("rejected_at").isNotNull())
     return (
-        unique_rows(rejected, "application_id", "rejection_reason")
+        unique_rows(rejected, "application_id", "rejection_reason", done=t.deduplicated)
         .groupBy("rejection_reason")
         .agg(F.count("*").alias("occurrences"))
         .orderBy(F.desc("occurrences"), F.asc_nulls_last("rejection_reason"))

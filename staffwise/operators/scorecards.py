@@ -71,7 +71,7 @@ def skill_scorecard(t: Tables) -> DataFrame:
         .groupBy("candidate_id")
         .agg(F.count("*").alias("applications"), *[F.sum(c).alias(c) for c in ACTIVITY])
     )
-    cands = unique_rows(t.candidates, "candidate_id", "primary_skill")
+    cands = unique_rows(t.candidates, "candidate_id", "primary_skill", done=t.deduplicated)
     g = cands.join(per_cand, "candidate_id", "left").groupBy("primary_skill").agg(
         F.count("*").alias("candidates"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ["applications", *ACTIVITY]],
@@ -189,7 +189,7 @@ def _one_row(spark: SparkSession, **scalars: DataFrame) -> DataFrame:
 def kpi_snapshot(t: Tables, early_days: int = 30) -> DataFrame:
     """One headline row: open jobs, applications, active placements, offer acceptance, time to fill,
     margin and early termination."""
-    placements = unique_rows(t.placements, "placement_id", "status", "start_date", "end_date", "bill_rate", "pay_rate")
+    placements = unique_rows(t.placements, "placement_id", "status", "start_date", "end_date", "bill_rate", "pay_rate", done=t.deduplicated)
     fill = fill_days_per_job(t)
     ended = placements.where(F.col("end_date").isNotNull())
     margin = F.col("bill_rate") - F.col("pay_rate")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from staffwise.sources.tables import Tables
 
 
-def unique_rows(df: DataFrame, key: str, *cols: str, ident: str | None = None) -> DataFrame:
+def unique_rows(df: DataFrame, key: str, *cols: str, ident: str | None = None, done: bool = False) -> DataFrame:
     """`cols` of `df` with repeated deliveries dropped, hash-partitioned on `key`.
 
     `ident` is the table's own id (default: `key`). Copies share their id, so one row per id is
@@ -28,11 +28,14 @@ def unique_rows(df: DataFrame, key: str, *cols: str, ident: str | None = None) -
     hash-partitioned on `key` first: copies still meet in one partition, and the join or
     aggregation on `key` that follows reuses the partitioning instead of shuffling again. `key` must
     spread rows evenly: an id or application_id, never a job or candidate id, which can be hot.
-    Filter before calling, so the shuffle only carries rows that matter.
+    Filter before calling, so the shuffle only carries rows that matter. `done` says the rows are
+    already free of repeats (a de-duplicated snapshot), so only the projection remains.
     """
     ident = ident or key
     keep = list(dict.fromkeys([key, ident, *cols]))
     rows = df.select(*keep)
+    if done:
+        return rows
     if ident == key:
         return rows.dropDuplicates([key])
     return rows.repartition(key).dropDuplicates([ident, key])
@@ -40,12 +43,12 @@ def unique_rows(df: DataFrame, key: str, *cols: str, ident: str | None = None) -
 
 def applications_by_id(t: Tables, *cols: str) -> DataFrame:
     """One row per stored application_id with the given columns."""
-    return unique_rows(t.applications, "application_id", *cols)
+    return unique_rows(t.applications, "application_id", *cols, done=t.deduplicated)
 
 
 def placements_by_application(t: Tables, *cols: str) -> DataFrame:
     """One row per placement, partitioned by application_id for the join to applications."""
-    return unique_rows(t.placements, "application_id", "placement_id", *cols, ident="placement_id")
+    return unique_rows(t.placements, "application_id", "placement_id", *cols, ident="placement_id", done=t.deduplicated)
 
 
 def placements_with_job(t: Tables, *cols: str) -> DataFrame:
@@ -91,7 +94,7 @@ def per_application_activity(t: Tables) -> DataFrame:
     is decided by the caller's join. One row per application_id with any child row.
     """
     zero = F.lit(0).cast("long")
-    i = unique_rows(t.interviews, "application_id", "interview_id", ident="interview_id").groupBy("application_id").agg(
+    i = unique_rows(t.interviews, "application_id", "interview_id", ident="interview_id", done=t.deduplicated).groupBy("application_id").agg(
         F.count("*").alias("interviews"), zero.alias("offers"), zero.alias("accepted_offers"), zero.alias("placements")
     )
     o = t.offers.select("application_id", "offer_id", "result").groupBy("application_id").agg(
@@ -100,7 +103,7 @@ def per_application_activity(t: Tables) -> DataFrame:
         F.count(F.when(F.col("result") == "accepted", 1)).alias("accepted_offers"),
         zero.alias("placements"),
     )
-    p = unique_rows(t.placements, "application_id", "placement_id", ident="placement_id").groupBy("application_id").agg(
+    p = unique_rows(t.placements, "application_id", "placement_id", ident="placement_id", done=t.deduplicated).groupBy("application_id").agg(
         zero.alias("interviews"), zero.alias("offers"), zero.alias("accepted_offers"), F.count("*").alias("placements")
     )
     counts = ["interviews", "offers", "accepted_offers", "placements"]

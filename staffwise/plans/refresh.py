@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staffwise.model import DEFAULT_AS_OF
 from staffwise.operators import delivery, pipeline, quality, recruiting, sales
 from staffwise.sources import storage
-from staffwise.sources.tables import Tables
+from staffwise.sources.tables import Tables, unique_snapshot
 
 # The report families and the reports in each, run with their default parameters.
 FUNNEL_REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -115,12 +115,17 @@ def refresh_kpi_reports(
     """Compute every funnel, recruiting, sales and delivery report over the tables under `root` and
     publish each to `<output>/<report>`; returns (report_name, row_count) per report.
 
+    The tables are first written once without repeated deliveries (`unique_snapshot`), so the
+    reports share one de-duplication per table; the snapshot is removed after publishing.
+
     `output` defaults to a new folder under the cluster's shared checkpoint folder.
     """
-    t = Tables.read(spark, root)
     out = (output or storage.run_folder(spark, "kpi_reports")).rstrip("/")
+    snapshot = f"{out}/_snapshot/{storage.new_run_id()}"
+    t = unique_snapshot(Tables.read(spark, root), snapshot)
     results = {name: _run(fn, name, t, as_of) for name, fn in KPI_REPORTS.items()}
     counts = _publish_all(spark, results, out)
+    storage.remove_own(spark, snapshot)
     return spark.createDataFrame(sorted(counts.items()), "report_name string, row_count bigint")
 
 
@@ -133,10 +138,12 @@ def quality_check_summary(
     findings is the number of rows a check returns; for the two orphan counts it is the count, and
     for unknown category values the total of their row counts.
     """
-    t = Tables.read(spark, root)
     out = (output or storage.run_folder(spark, "quality_checks")).rstrip("/")
+    snapshot = f"{out}/_snapshot/{storage.new_run_id()}"
+    t = unique_snapshot(Tables.read(spark, root), snapshot)
     results = {name: _run(fn, name, t, as_of) for name, fn in quality.CHECKS.items()}
     counts = _publish_all(spark, results, out)
+    storage.remove_own(spark, snapshot)
     findings = []
     for name in results:
         written = spark.read.parquet(f"{out}/{name}")

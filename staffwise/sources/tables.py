@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffwise.model import SCHEMAS, TABLE_NAMES
+from staffwise.model import PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 
 # Where a table lives under a root folder; `{root}` and `{name}` are filled in.
 DEFAULT_LAYOUT = "{root}/{name}.parquet"
@@ -25,7 +25,11 @@ def read_table(spark: SparkSession, root: str, name: str, layout: str = DEFAULT_
 
 @dataclass(frozen=True)
 class Tables:
-    """The six tables as lazy DataFrames. Nothing is scanned until a report runs an action."""
+    """The six tables as lazy DataFrames. Nothing is scanned until a report runs an action.
+
+    `deduplicated` marks tables already holding one row per id (see `unique_snapshot`), so reports
+    skip their own de-duplication shuffles.
+    """
 
     candidates: DataFrame
     jobs: DataFrame
@@ -33,6 +37,7 @@ class Tables:
     interviews: DataFrame
     offers: DataFrame
     placements: DataFrame
+    deduplicated: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT) -> Tables:
@@ -42,7 +47,7 @@ class Tables:
         return getattr(self, name)
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, getattr(self, name)) for name in TABLE_NAMES]
 
     def with_table(self, name: str, df: DataFrame) -> Tables:
         return replace(self, **{name: df})
@@ -52,6 +57,22 @@ class Tables:
         return self.applications.sparkSession
 
 
+def unique_snapshot(t: Tables, folder: str) -> Tables:
+    """Write every table with repeated deliveries dropped (one row per id) under `folder`, a new
+    folder in shared storage, and return the written tables marked `deduplicated`.
+
+    Jobs that run many reports over the same tables pay one de-duplication shuffle per table here
+    instead of one per report, and the written copy cuts each report's lineage back to the raw scan.
+    """
+    spark = t.spark
+    for name, df in t.items():
+        df.dropDuplicates([PRIMARY_KEYS[name]]).write.parquet(f"{folder}/{name}")
+    return Tables(
+        **{name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in TABLE_NAMES},
+        deduplicated=True,
+    )
+
+
 def reads_tables(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a report be called as `fn(tables, ...)` or as `fn(spark, root, ...)`.
 
