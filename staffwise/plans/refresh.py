@@ -16,10 +16,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.model import DEFAULT_AS_OF
+from staffwise.model import DEFAULT_AS_OF, TABLE_NAMES
 from staffwise.operators import delivery, pipeline, quality, recruiting, sales
 from staffwise.sources import storage
-from staffwise.sources.tables import Tables, unique_snapshot
+from staffwise.sources.tables import Tables, table_path, unique_snapshot
 
 # The report families and the reports in each, run with their default parameters.
 FUNNEL_REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -87,6 +87,22 @@ USES_AS_OF = {"open_job_aging", "stuck_jobs_by_client", "dq_stale_pending_interv
 COUNT_CHECKS = {"dq_orphan_app_candidates": "orphan_app_candidates", "dq_orphan_app_jobs": "orphan_app_jobs"}
 
 
+# Above this much stored input, reports share one de-duplicated snapshot of the tables: writing it
+# costs one wide shuffle per table, which pays off once dozens of reports would each shuffle again.
+SNAPSHOT_MIN_BYTES = 2 << 30
+
+
+def _tables_for_reports(spark: SparkSession, root: str, out: str, snapshot: bool | None) -> tuple[Tables, str | None]:
+    """The tables the reports read, and the snapshot folder to remove afterwards (if one was made)."""
+    t = Tables.read(spark, root)
+    if snapshot is None:
+        snapshot = sum(storage.size_in_bytes(spark, table_path(root, n)) for n in TABLE_NAMES) >= SNAPSHOT_MIN_BYTES
+    if not snapshot:
+        return t, None
+    folder = f"{out}/_snapshot/{storage.new_run_id()}"
+    return unique_snapshot(t, folder), folder
+
+
 def _run(fn: Callable[..., DataFrame], name: str, t: Tables, as_of: datetime) -> DataFrame:
     return fn(t, as_of=as_of) if name in USES_AS_OF else fn(t)
 
@@ -110,27 +126,36 @@ def _publish_all(spark: SparkSession, results: dict[str, DataFrame], output: str
 
 
 def refresh_kpi_reports(
-    spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    output: str | None = None,
+    snapshot: bool | None = None,
 ) -> DataFrame:
     """Compute every funnel, recruiting, sales and delivery report over the tables under `root` and
     publish each to `<output>/<report>`; returns (report_name, row_count) per report.
 
-    The tables are first written once without repeated deliveries (`unique_snapshot`), so the
-    reports share one de-duplication per table; the snapshot is removed after publishing.
+    For large inputs (see `SNAPSHOT_MIN_BYTES`; `snapshot` forces either way) the tables are first
+    written once without repeated deliveries (`unique_snapshot`), so the reports share one
+    de-duplication per table; the snapshot is removed after publishing.
 
     `output` defaults to a new folder under the cluster's shared checkpoint folder.
     """
     out = (output or storage.run_folder(spark, "kpi_reports")).rstrip("/")
-    snapshot = f"{out}/_snapshot/{storage.new_run_id()}"
-    t = unique_snapshot(Tables.read(spark, root), snapshot)
+    t, made = _tables_for_reports(spark, root, out, snapshot)
     results = {name: _run(fn, name, t, as_of) for name, fn in KPI_REPORTS.items()}
     counts = _publish_all(spark, results, out)
-    storage.remove_own(spark, snapshot)
+    if made:
+        storage.remove_own(spark, made)
     return spark.createDataFrame(sorted(counts.items()), "report_name string, row_count bigint")
 
 
 def quality_check_summary(
-    spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    output: str | None = None,
+    snapshot: bool | None = None,
 ) -> DataFrame:
     """Run every data-quality check, publish each one's findings to `<output>/<check>`, write the
     summary to `<output>/summary`, and return (check_name, findings) per check.
@@ -139,11 +164,11 @@ def quality_check_summary(
     for unknown category values the total of their row counts.
     """
     out = (output or storage.run_folder(spark, "quality_checks")).rstrip("/")
-    snapshot = f"{out}/_snapshot/{storage.new_run_id()}"
-    t = unique_snapshot(Tables.read(spark, root), snapshot)
+    t, made = _tables_for_reports(spark, root, out, snapshot)
     results = {name: _run(fn, name, t, as_of) for name, fn in quality.CHECKS.items()}
     counts = _publish_all(spark, results, out)
-    storage.remove_own(spark, snapshot)
+    if made:
+        storage.remove_own(spark, made)
     findings = []
     for name in results:
         written = spark.read.parquet(f"{out}/{name}")

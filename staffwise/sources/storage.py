@@ -50,6 +50,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a file or folder, from file-system metadata (no data is read)."""
+    fs, hpath = _jvm_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, hsrc = _jvm_path(spark, src)
     _, hdst = _jvm_path(spark, dst)

@@ -9,7 +9,7 @@ import pytest
 from oracle import assert_same_rows, rows_of_spark
 from staffwise.model import PRIMARY_KEYS
 from staffwise.operators import quality
-from staffwise.plans.refresh import KPI_REPORTS
+from staffwise.plans.refresh import KPI_REPORTS, quality_check_summary
 from staffwise.sources.tables import Tables, unique_snapshot
 
 ALL = {**KPI_REPORTS, **quality.CHECKS}
@@ -31,3 +31,10 @@ def test_snapshot_has_one_row_per_id(pair):
 def test_report_on_snapshot_equals_raw(pair, name):
     raw, snap = pair
     assert_same_rows(rows_of_spark(ALL[name](snap)), rows_of_spark(ALL[name](raw)))
+
+
+def test_quality_summary_with_and_without_snapshot_agree(spark, root):
+    folder = f"{root}/odd"
+    a = quality_check_summary(spark, folder, output=tempfile.mkdtemp() + "/a", snapshot=True)
+    b = quality_check_summary(spark, folder, output=tempfile.mkdtemp() + "/b", snapshot=False)
+    assert_same_rows(rows_of_spark(a), rows_of_spark(b))
