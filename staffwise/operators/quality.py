@@ -249,9 +249,12 @@ WHERE bill_rate IS NULL AND job_type IS NOT NULL AND job_type <> 'perm'
 
 
 def _orphans(t: Tables, column: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
+    """Applications per reference value first (the hot job or candidate collapses map-side), then
+    the values with no parent, then the sum of their counts."""
     apps = unique_rows(t.applications, "application_id", column, done=t.deduplicated)
+    per_key = apps.groupBy(column).agg(F.count("*").alias("n"))
     keys = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return apps.join(keys, column, "left_anti").agg(F.count("*").alias(name))
+    return per_key.join(keys, column, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias(name))
 
 
 @reads_tables
