@@ -112,11 +112,14 @@ class ForeignKey:
     column: str
     parent: str
     parent_column: str
+    # One parent can hold a large share of the child rows (a job, a candidate); an application
+    # holds at most a few interviews, offers or placements.
+    hot_parents: bool = False
 
 
 FOREIGN_KEYS: tuple[ForeignKey, ...] = (
-    ForeignKey("applications_candidate_id_fkey", "applications", "candidate_id", "candidates", "candidate_id"),
-    ForeignKey("applications_job_id_fkey", "applications", "job_id", "jobs", "job_id"),
+    ForeignKey("applications_candidate_id_fkey", "applications", "candidate_id", "candidates", "candidate_id", True),
+    ForeignKey("applications_job_id_fkey", "applications", "job_id", "jobs", "job_id", True),
     ForeignKey("interviews_application_id_fkey", "interviews", "application_id", "applications", "application_id"),
     ForeignKey("offers_application_id_fkey", "offers", "application_id", "applications", "application_id"),
     ForeignKey("placements_application_id_fkey", "placements", "application_id", "applications", "application_id"),

@@ -156,13 +156,19 @@ def _foreign_keys(t: Tables) -> DataFrame:
         parent = t.get(fk.parent).select(F.col(fk.parent_column).alias("missing_key")).where(
             F.col("missing_key").isNotNull()
         ).distinct()
-        # Dangling values first, from the distinct references: a hot parent (one job holding a
-        # tenth of all applications) collapses to one row before any shuffle. Only the rows holding
-        # a dangling value are then fetched; that key set is small, so adaptive execution
-        # broadcasts it after measuring it, instead of shuffling every child row by its reference.
-        dangling = child.select("missing_key").distinct().join(parent, "missing_key", "left_anti")
+        if fk.hot_parents:
+            # Dangling values first, from the distinct references: a hot parent (one job holding a
+            # tenth of all applications) collapses to one row before any shuffle. Only the rows
+            # holding a dangling value are then fetched; that key set is small, so adaptive
+            # execution broadcasts it after measuring it, instead of shuffling every child row by
+            # its reference.
+            dangling = child.select("missing_key").distinct().join(parent, "missing_key", "left_anti")
+            offending = child.join(dangling, "missing_key")
+        else:
+            # References spread evenly (a few children per application): one anti-join.
+            offending = child.join(parent, "missing_key", "left_anti")
         parts.append(
-            child.join(dangling, "missing_key")
+            offending
             .select(F.lit(fk.child).alias("table_name"), F.lit(fk.name).alias("constraint_name"), "row_key", "missing_key")
             .distinct()
         )
@@ -173,8 +179,9 @@ def _foreign_keys(t: Tables) -> DataFrame:
 def foreign_key_violations(t: Tables) -> DataFrame:
     """Child rows whose non-null reference matches no stored parent id, on all five links.
 
-    Dangling reference values are found from distinct values on both sides, then matched back to
-    the child rows that hold them.
+    Where one parent can hold a large share of the children, dangling reference values are found
+    from distinct values on both sides and then matched back to the child rows that hold them;
+    evenly spread references take a single anti-join.
     """
     return _foreign_keys(t).orderBy("table_name", "constraint_name", F.asc_nulls_first("row_key"))
 
