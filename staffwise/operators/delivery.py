@@ -17,7 +17,8 @@ from staffwise.plans.facts import jobs_of, unique_rows
 from staffwise.plans.rollups import has_ended, is_active, placement_totals_per_client, placement_totals_per_job
 from staffwise.sources.tables import Tables, reads_tables
 
-__all__ = ["placements_by_status", "weekly_placement_trend"]
+# Placements by status and weekly starts are delivery reports too; they live with the pipeline.
+DELIVERY_FROM_PIPELINE = (placements_by_status, weekly_placement_trend)
 
 
 def _placements(t: Tables, *cols: str) -> DataFrame:

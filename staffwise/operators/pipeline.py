@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.measures import (
-    as_double,
     calendar_age_days,
     count_where,
     days_between,
@@ -276,20 +275,6 @@ SELECT CAST(date_trunc('week', start_date) AS TIMESTAMP) AS week, count(DISTINCT
 FROM placements WHERE start_date IS NOT NULL GROUP BY 1
 """
 
-__all__ = [
-    "margin_means",
-    "avg_placement_margin",
-    "avg_time_to_fill",
-    "fill_days_per_job",
-    "funnel_conversion",
-    "funnel_counts",
-    "job_count_by_status",
-    "offer_acceptance_rate",
-    "open_job_aging",
-    "placements_by_status",
-    "time_to_fill",
-    "weekly_placement_trend",
-]
 
 
 @reads_tables

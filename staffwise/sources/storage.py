@@ -15,7 +15,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _jvm_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for `path` (any scheme the cluster supports)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,20 +46,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/staffwise/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _jvm_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Bytes stored under a file or folder, from file-system metadata (no data is read)."""
-    fs, hpath = _jvm_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, hsrc = _jvm_path(spark, src)
-    _, hdst = _jvm_path(spark, dst)
+    fs, hsrc = hadoop_path(spark, src)
+    _, hdst = hadoop_path(spark, dst)
     fs.mkdirs(hdst.getParent())
     if not fs.rename(hsrc, hdst):
         raise OSError(f"could not rename {src} to {dst}")
@@ -66,7 +72,7 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (staging only; never a caller's path)."""
-    fs, hpath = _jvm_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     fs.delete(hpath, True)
 
 

@@ -29,8 +29,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 def stream_source(spark: SparkSession, path: str) -> str:
     """A path the file source can watch: a table folder as it is, or a single Parquet file as a
     one-name glob in its parent folder."""
-    fs, hpath = storage._jvm_path(spark, path)
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+    if storage.is_file(spark, path):
         parent, name = os.path.split(path.rstrip("/"))
         return f"{parent}/{{{name}}}"
     return path
