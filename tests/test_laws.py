@@ -78,3 +78,31 @@ def test_results_do_not_depend_on_partitioning(spark, odd, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(one, many)
+
+
+ZONE_SENSITIVE = {
+    "time_to_fill": pipeline.time_to_fill,
+    "open_job_aging": pipeline.open_job_aging,
+    "weekly_activity_trend": scorecards.weekly_activity_trend,
+    "time_to_first_interview": recruiting.time_to_first_interview,
+    "dq_target_before_created": quality.dq_target_before_created,
+}
+
+
+@pytest.mark.parametrize("name", sorted(ZONE_SENSITIVE))
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd, name):
+    def as_epoch(df):
+        # Timestamps leave as epoch seconds so the comparison itself is zone-free.
+        cols = [F.unix_timestamp(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+        return rows_of_spark(df.select(*cols))
+
+    fn = ZONE_SENSITIVE[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = as_epoch(fn(odd))
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        pacific = as_epoch(fn(odd))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(utc, pacific)
