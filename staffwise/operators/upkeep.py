@@ -93,16 +93,16 @@ def append_applications(
 
     Batch rows get application_id = M + 1, M + 2, ... in `order_by` order, M being the largest
     stored id (0 when empty); omitted applied_at and stage take their defaults. The batch may be
-    derived from the table itself: it is numbered and written to a staging folder in full before
-    anything is added to the table, and stored rows are never rewritten.
+    derived from the table itself: it is sorted and written to a work folder in full before anything
+    is added to the table, and stored rows are never rewritten.
     """
     stored = spark.read.schema(SCHEMAS["applications"]).parquet(table)
     top = stored.agg(F.max("application_id")).first()[0] or 0
     run = storage.run_folder(spark, "append_applications")
+    # assign_ids writes the whole sorted batch to `run` first, so the append below reads that copy
+    # and never the table it is adding to.
     numbered = assign_ids(batch, "application_id", order_by, top + 1, run)
-    staged = f"{run}/rows"
-    apply_defaults(numbered, "applications", as_of).write.parquet(staged)
-    spark.read.schema(SCHEMAS["applications"]).parquet(staged).write.mode("append").parquet(table)
+    apply_defaults(numbered, "applications", as_of).write.mode("append").parquet(table)
     return spark.read.schema(SCHEMAS["applications"]).parquet(table)
 
 
