@@ -19,7 +19,7 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from staffwise.model import DEFAULT_AS_OF
-from staffwise.operators import constraints, estimates, quality, sales, scorecards, upkeep
+from staffwise.operators import constraints, estimates, quality, recruiting, sales, scorecards, upkeep
 from staffwise.plans import refresh
 from staffwise.sources.generate import generate_tables
 
@@ -35,6 +35,7 @@ def _reports() -> dict:
         "weekly_activity_trend": scorecards.weekly_activity_trend,
         "kpi_snapshot": scorecards.kpi_snapshot,
         "client_funnel_counts": sales.client_funnel_counts,
+        "interview_pass_rate_by_type": recruiting.interview_pass_rate_by_type,
         "not_null_violations": constraints.not_null_violations,
         "primary_key_violations": constraints.primary_key_violations,
         "unique_violations": constraints.unique_violations,

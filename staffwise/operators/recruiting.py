@@ -296,3 +296,36 @@ SELECT stage, count(DISTINCT candidate_id) AS candidates FROM applications
 WHERE stage IN ('applied', 'screened', 'submitted', 'interviewing', 'offered') AND candidate_id IS NOT NULL
 GROUP BY stage
 """
+
+
+@reads_tables
+def interview_pass_rate_by_type(t: Tables) -> DataFrame:
+    """Pass rate per interview format: which of phone, video and onsite rounds convert best.
+
+    Per stored interview_type (NULL its own group): distinct interviews, completed ones (pass, fail
+    or no-show), passes, and passes over completed rounded to 4 places (NULL with none completed).
+    """
+    r = F.col("result")
+    rows = unique_rows(t.interviews, "interview_id", "interview_type", "result", done=t.deduplicated)
+    g = rows.groupBy("interview_type").agg(
+        F.count("*").alias("interviews"),
+        count_where(r.isin("pass", "fail", "no_show")).alias("completed"),
+        count_where(r == "pass").alias("passed"),
+    )
+    return g.select("interview_type", "interviews", "completed", "passed", ratio("passed", "completed", 4).alias("pass_rate")).orderBy(
+        F.desc_nulls_first("pass_rate"), F.asc_nulls_last("interview_type")
+    )
+
+
+INTERVIEW_PASS_RATE_BY_TYPE_SQL = """
+WITH i AS (SELECT DISTINCT interview_id, interview_type, result FROM interviews),
+g AS (
+  SELECT interview_type, count(*) AS interviews,
+         count(*) FILTER (WHERE result IN ('pass', 'fail', 'no_show')) AS completed,
+         count(*) FILTER (WHERE result = 'pass') AS passed
+  FROM i GROUP BY interview_type
+)
+SELECT interview_type, interviews, completed, passed,
+       CASE WHEN completed = 0 THEN NULL ELSE ((20000 * passed + completed) // (2 * completed)) / 10000 END AS pass_rate
+FROM g
+"""
