@@ -4,8 +4,8 @@ Rows are read with Structured Streaming's file source (new Parquet files in the
 new rows). Repeated deliveries are dropped by id with streaming de-duplication, then counted with a
 streaming aggregation. No watermark is set on purpose: a row may arrive however late and must still
 count in its own group, so the de-duplication state keeps every id seen. That state is keyed and
-spread over the shuffle partitions, and the RocksDB state store keeps it on local disk rather than
-in executor memory. Progress (source offsets and state) lives in the checkpoint folder, so a stopped
+spread over the shuffle partitions, and the RocksDB state store (chosen for these queries only)
+keeps it on local disk rather than in executor memory. Progress (source offsets and state) lives in the checkpoint folder, so a stopped
 job restarts where it left off without losing or double-counting rows.
 
 Each micro-batch publishes the complete, updated counts table to `<output>/counts`.
@@ -61,20 +61,31 @@ def run_counts_stream(
 ) -> DataFrame:
     """Consume everything available at `source` (restarting from `checkpoint` if it holds progress),
     keep distinct-id counts per `group`, and return the published counts table."""
-    if state_store:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(stream_source(spark, source))
     counts = rows.dropDuplicates([id_col]).groupBy(*group).agg(F.count("*").alias(count_name))
-    query = (
+    writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(_publish_counts(output))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    # The state store provider is fixed when the query starts; the caller's setting is restored
+    # right after, so other streaming queries in the session keep their own.
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    if state_store:
+        spark.conf.set(key, state_store)
+    try:
+        query = writer.start()
+    finally:
+        if state_store:
+            if previous is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, previous)
     query.awaitTermination()
     return spark.read.parquet(f"{output}/counts")
 

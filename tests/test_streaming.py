@@ -34,3 +34,10 @@ def test_weekly_starts_stream_matches_batch(spark, root):
     got = live_counts.weekly_starts_stream(spark, folder)
     want = pipeline.weekly_placement_trend(spark, folder)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_stream_leaves_the_session_state_store_setting_alone(spark, root):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    live_counts.funnel_counts_stream(spark, f"{root}/sf0.001").collect()
+    assert spark.conf.get(key, None) == before
