@@ -46,11 +46,6 @@ def mean_of(total: Column | str, n: Column | str, places: int | None = None, sca
     return as_double(q, places)
 
 
-def exact_mean(x: Column | str, places: int | None = None, scale: int | None = 2) -> Column:
-    """Aggregate: exact mean of a decimal or integer column, NULLs skipped."""
-    return mean_of(F.sum(col(x)), F.count(col(x)), places, scale)
-
-
 def margin(bill: str = "bill_rate", pay: str = "pay_rate") -> Column:
     """Hourly margin in dollars."""
     return F.col(bill) - F.col(pay)

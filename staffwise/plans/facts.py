@@ -67,26 +67,6 @@ def jobs_of(t: Tables, *cols: str) -> DataFrame:
     return t.jobs.select("job_id", *[c for c in cols if c != "job_id"])
 
 
-def per_job_to_client(per_job: DataFrame, t: Tables, sums: list[str], extra: list | None = None) -> DataFrame:
-    """Roll per-job partial results up to client_name by summing `sums`.
-
-    Rows whose job_id matches no job count for nobody.
-    """
-    joined = per_job.join(jobs_of(t, "client_name"), "job_id")
-    aggs = [F.sum(c).alias(c) for c in sums] + (extra or [])
-    return joined.groupBy("client_name").agg(*aggs)
-
-
-def client_placements(t: Tables, *cols: str) -> DataFrame:
-    """Row-level attributed placements: distinct placements with their job's client_name.
-
-    For per-client distributions (medians, sketches) that cannot be pre-summed per job. The join on
-    job_id meets the hot job; adaptive execution broadcasts `jobs` when it is small and otherwise
-    splits the skewed partition.
-    """
-    return placements_with_job(t, *cols).join(jobs_of(t, "client_name"), "job_id")
-
-
 def per_application_activity(t: Tables) -> DataFrame:
     """Per application_id: distinct interviews, offers, accepted offers and placements.
 

@@ -106,3 +106,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, odd, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert_same_rows(utc, pacific)
+
+
+def test_report_aliases_rename_only(odd):
+    assert sorted(map(tuple, delivery.weekly_starts(odd).collect())) == sorted(map(tuple, pipeline.weekly_placement_trend(odd).collect()))
+    assert pipeline.placement_status_counts(odd).columns == ["status", "count"]
+    assert sales.client_job_counts(odd).columns == ["client_name", "jobs"]
+    assert recruiting.drop_off_points(odd).collect() == pipeline.funnel_counts(odd).collect()
+
+
+def test_lazy_cascading_delete_matches_its_counts(odd):
+    remaining = upkeep.delete_cascading(odd)
+    gone = odd.jobs.where("status = 'canceled'").select("job_id")
+    assert remaining.jobs.join(gone, "job_id", "left_semi").count() == 0
+    assert remaining.candidates.count() == odd.candidates.count()
