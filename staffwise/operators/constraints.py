@@ -194,6 +194,16 @@ FOREIGN_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
 )
 
 
+def _row_rules(t: Tables) -> DataFrame:
+    """Not-null and value rules together: both look at one row at a time, so one scan per table."""
+    parts = []
+    for table in TABLE_NAMES:
+        rules = [(f"{table}_{c}_not_null", F.col(c).isNull()) for c in REQUIRED[table]]
+        rules += [(name, F.coalesce(F.expr(cond), F.lit(False))) for name, cond in CHECK_RULES.get(table, [])]
+        parts.append(_broken_rules(t.get(table), table, rules))
+    return _union(parts)
+
+
 def violation_counts(t: Tables) -> DataFrame:
     """(table_name, constraint_name, violations) for every constraint with at least one violation.
 
@@ -204,10 +214,9 @@ def violation_counts(t: Tables) -> DataFrame:
         F.lit("applications").alias("table_name"), F.lit(UNIQUE_PAIR_CONSTRAINT).alias("constraint_name")
     )
     keyed = [
-        _not_null(t).select("table_name", "constraint_name"),
+        _row_rules(t).select("table_name", "constraint_name"),
         _primary_key(t).select("table_name", "constraint_name"),
         unique,
-        _checks(t).select("table_name", "constraint_name"),
         _foreign_keys(t).select("table_name", "constraint_name"),
     ]
     return (
