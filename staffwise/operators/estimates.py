@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.measures import utc_date
-from staffwise.plans.facts import applications_by_id, jobs_of, placements_with_job
+from staffwise.plans.facts import applications_by_id, join_jobs, jobs_of, placements_with_job
 from staffwise.sources.tables import Tables, reads_tables
 
 # log2 of the HLL register count: 2^14 registers give about 0.8% standard error.
@@ -41,7 +41,7 @@ def approx_distinct_applicants_by_client(t: Tables, lg_k: int = HLL_LG_K) -> Dat
 @reads_tables
 def approx_median_fill_days_by_client(t: Tables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per client: exact placement count and a median days-to-fill within the summary's rank error."""
-    facts = placements_with_job(t, "start_date").join(jobs_of(t, "client_name", "created_at"), "job_id")
+    facts = join_jobs(placements_with_job(t, "start_date"), t, "client_name", "created_at")
     days = F.datediff("start_date", utc_date("created_at"))
     return (
         facts.groupBy("client_name")

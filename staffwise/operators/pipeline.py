@@ -26,7 +26,7 @@ from staffwise.functions.measures import (
     week_start,
 )
 from staffwise.model import DEFAULT_AS_OF, STAGES
-from staffwise.plans.facts import jobs_of, placements_with_job, unique_rows
+from staffwise.plans.facts import join_jobs, jobs_of, placements_with_job, unique_rows
 from staffwise.sources.tables import Tables, reads_tables
 
 FUNNEL = STAGES[:6]
@@ -143,10 +143,11 @@ FROM c
 
 @reads_tables
 def time_to_fill(t: Tables) -> DataFrame:
-    """Every attributed placement with days from its job's opening date (UTC) to its start."""
-    facts = placements_with_job(t, "start_date").join(
-        jobs_of(t, "client_name", "job_title", "created_at"), "job_id"
-    )
+    """Every attributed placement with days from its job's opening date (UTC) to its start.
+
+    Row-level, so the join to `jobs` splits off hot jobs (`join_jobs`).
+    """
+    facts = join_jobs(placements_with_job(t, "start_date"), t, "client_name", "job_title", "created_at")
     return facts.select(
         "placement_id",
         "job_id",

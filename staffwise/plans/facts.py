@@ -67,6 +67,30 @@ def jobs_of(t: Tables, *cols: str) -> DataFrame:
     return t.jobs.select("job_id", *[c for c in cols if c != "job_id"])
 
 
+# A job holding at least this share of the rows being joined counts as hot. At most 1 / HOT_SHARE
+# jobs can qualify, which bounds what is broadcast.
+HOT_SHARE = 0.01
+
+
+def join_jobs(rows: DataFrame, t: Tables, *cols: str, hot_share: float = HOT_SHARE) -> DataFrame:
+    """Row-level inner join of `rows` (with a job_id) to job columns, safe against hot jobs.
+
+    Jobs holding at least `hot_share` of the rows are found from per-job counts (partial
+    aggregation, so the hot job is one row per task). Their job rows, at most 1 / hot_share of
+    them, are broadcast and joined without moving `rows`; the remaining rows take an ordinary join
+    that no longer meets a hot key. The branches share their scans and shuffles through exchange
+    reuse.
+    """
+    jobs = jobs_of(t, *cols)
+    per_job = rows.groupBy("job_id").agg(F.count("*").alias("_rows"))
+    total = per_job.agg(F.sum("_rows"))
+    hot = per_job.where(F.col("job_id").isNotNull() & (F.col("_rows") >= total.scalar() * hot_share)).select("job_id")
+    hot_jobs = jobs.join(F.broadcast(hot), "job_id", "left_semi")
+    hot_rows = rows.join(F.broadcast(hot_jobs), "job_id")
+    cold_rows = rows.join(F.broadcast(hot), "job_id", "left_anti").join(jobs, "job_id")
+    return hot_rows.unionByName(cold_rows)
+
+
 def per_application_activity(t: Tables) -> DataFrame:
     """Per application_id: distinct interviews, offers, accepted offers and placements.
 

@@ -120,3 +120,25 @@ def test_lazy_cascading_delete_matches_its_counts(odd):
     gone = odd.jobs.where("status = 'canceled'").select("job_id")
     assert remaining.jobs.join(gone, "job_id", "left_semi").count() == 0
     assert remaining.candidates.count() == odd.candidates.count()
+
+
+def test_hot_job_split_join_equals_a_plain_join(spark):
+    from builders import application, job, placement, tables
+
+    from staffwise.plans.facts import join_jobs, jobs_of, placements_with_job
+
+    # Job 1 holds half of all placements; job 9 is dangling and a NULL job_id is present.
+    apps = [application(i, job_id=1 if i <= 100 else (i % 7) + 2) for i in range(1, 201)]
+    apps += [application(201, job_id=9), application(202, job_id=None)]
+    t = tables(
+        spark,
+        jobs=[job(j, client=f"C{j % 3}") for j in range(1, 9)],
+        applications=apps,
+        placements=[placement(i, i) for i in range(1, 203)],
+    )
+    rows = placements_with_job(t, "start_date")
+    split = join_jobs(rows, t, "client_name")
+    plain = rows.join(jobs_of(t, "client_name"), "job_id")
+    assert_same_rows(rows_of_spark(split), rows_of_spark(plain))
+    hot_ids = split.where(F.col("job_id") == 1).count()
+    assert hot_ids == 100
