@@ -7,7 +7,8 @@ aggregation uses lets one shuffle do both jobs.
 
 A single job can hold a tenth of all applications, and a few clients hold most jobs. Reports that
 roll up to jobs or clients therefore aggregate per application or per job first (map-side partial
-aggregation absorbs the hot key) and join the small per-job result to `jobs` afterwards.
+aggregation absorbs the hot key) and join the small per-job result to `jobs` afterwards. Reports
+that need every row with its job split the hot jobs off first (`join_jobs`).
 """
 
 from __future__ import annotations
