@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from staffwise.functions.measures import instant
 from staffwise.model import DEFAULT_AS_OF, DEFAULTS, SCHEMAS, TABLE_NAMES
 from staffwise.operators.constraints import violation_counts
+from staffwise.plans.facts import join_split_hot
 from staffwise.sources import storage
 from staffwise.sources.tables import DEFAULT_LAYOUT, Tables, read_table, reads_tables, table_path
 
@@ -195,16 +196,20 @@ def doomed_keys(
 ) -> tuple[DataFrame | None, DataFrame | None, DataFrame]:
     """Distinct doomed candidate ids, job ids and application ids.
 
-    An application is doomed when its candidate or its job is; NULL keys never match.
+    An application is doomed when its candidate or its job is; NULL keys never match. Applications
+    are matched to doomed keys with hot jobs and candidates split off (`join_split_hot`), so the
+    hot job is never shuffled into one partition.
     """
     dc = dj = None
     parts = []
     if candidates_where is not None:
         dc = t.candidates.where(_cond(candidates_where)).select("candidate_id").where(F.col("candidate_id").isNotNull()).distinct()
-        parts.append(t.applications.join(dc, "candidate_id", "left_semi").select("application_id"))
+        apps = t.applications.select("application_id", "candidate_id")
+        parts.append(join_split_hot(apps, dc, "candidate_id", "left_semi").select("application_id"))
     if jobs_where is not None:
         dj = t.jobs.where(_cond(jobs_where)).select("job_id").where(F.col("job_id").isNotNull()).distinct()
-        parts.append(t.applications.join(dj, "job_id", "left_semi").select("application_id"))
+        apps = t.applications.select("application_id", "job_id")
+        parts.append(join_split_hot(apps, dj, "job_id", "left_semi").select("application_id"))
     if parts:
         apps = reduce(DataFrame.unionByName, parts).where(F.col("application_id").isNotNull()).distinct()
     else:

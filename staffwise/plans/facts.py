@@ -73,25 +73,29 @@ def jobs_of(t: Tables, *cols: str) -> DataFrame:
 HOT_SHARE = 0.01
 
 
-def join_jobs(rows: DataFrame, t: Tables, *cols: str, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Row-level inner join of `rows` (with a job_id) to job columns, safe against hot jobs.
-
-    Jobs holding at least `hot_share` of the rows are found from per-job counts (partial
-    aggregation, so the hot job is one row per task). Their job rows, at most 1 / hot_share of
-    them, are broadcast and joined without moving `rows`; the remaining rows take an ordinary join
-    that no longer meets a hot key. The branches share their scans and shuffles through exchange
-    reuse.
+def join_split_hot(rows: DataFrame, right: DataFrame, key: str, how: str = "inner", hot_share: float = HOT_SHARE) -> DataFrame:
+    """`rows.join(right, key, how)` for inner, left_semi and left_anti joins, safe against hot keys.
+
+    Keys holding at least `hot_share` of `rows` are found from per-key counts (partial
+    aggregation, so a hot key is one row per task). The matching `right` rows, for at most
+    1 / hot_share keys, are broadcast and joined without moving `rows`; every other row takes an
+    ordinary join that no longer meets a hot key. The branches share their scans and shuffles
+    through exchange reuse.
     """
-    jobs = jobs_of(t, *cols)
-    per_job = rows.groupBy("job_id").agg(F.count("*").alias("_rows"))
-    total = per_job.agg(F.sum("_rows"))
-    hot = per_job.where(F.col("job_id").isNotNull() & (F.col("_rows") >= total.scalar() * hot_share)).select("job_id")
-    hot_jobs = jobs.join(F.broadcast(hot), "job_id", "left_semi")
-    hot_rows = rows.join(F.broadcast(hot_jobs), "job_id")
-    cold_rows = rows.join(F.broadcast(hot), "job_id", "left_anti").join(jobs, "job_id")
+    per_key = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    total = per_key.agg(F.sum("_rows"))
+    hot = per_key.where(F.col(key).isNotNull() & (F.col("_rows") >= total.scalar() * hot_share)).select(key)
+    hot_right = right.join(F.broadcast(hot), key, "left_semi")
+    hot_rows = rows.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_right), key, how)
+    cold_rows = rows.join(F.broadcast(hot), key, "left_anti").join(right, key, how)
     return hot_rows.unionByName(cold_rows)
 
 
+def join_jobs(rows: DataFrame, t: Tables, *cols: str, hot_share: float = HOT_SHARE) -> DataFrame:
+    """Row-level inner join of `rows` (with a job_id) to job columns, hot jobs split off."""
+    return join_split_hot(rows, jobs_of(t, *cols), "job_id", "inner", hot_share)
+
+
 def per_application_activity(t: Tables) -> DataFrame:
     """Per application_id: distinct interviews, offers, accepted offers and placements.
 

@@ -142,3 +142,13 @@ def test_hot_job_split_join_equals_a_plain_join(spark):
     assert_same_rows(rows_of_spark(split), rows_of_spark(plain))
     hot_ids = split.where(F.col("job_id") == 1).count()
     assert hot_ids == 100
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_hot_key_split_matches_plain_join(spark, how):
+    from staffwise.plans.facts import join_split_hot
+
+    # Key 1 holds 60% of the rows, key 7 is missing on the right, and NULL keys appear on both sides.
+    rows = spark.createDataFrame([(i, 1 if i < 60 else i % 9) for i in range(100)] + [(100, None)], "id long, k long")
+    right = spark.createDataFrame([(k, f"v{k}") for k in range(0, 9) if k != 7] + [(None, "null")], "k long, v string")
+    assert_same_rows(rows_of_spark(join_split_hot(rows, right, "k", how)), rows_of_spark(rows.join(right, "k", how)))
