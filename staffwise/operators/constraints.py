@@ -125,7 +125,7 @@ HAVING count(DISTINCT application_id) > 1
 """
 
 
-def _checks(t: Tables) -> DataFrame:
+def _value_rules(t: Tables) -> DataFrame:
     parts = [
         _broken_rules(t.get(table), table, [(name, F.coalesce(F.expr(cond), F.lit(False))) for name, cond in rules])
         for table, rules in CHECK_RULES.items()
@@ -136,7 +136,7 @@ def _checks(t: Tables) -> DataFrame:
 @reads_tables
 def check_violations(t: Tables) -> DataFrame:
     """Rows breaking the eight value rules on experience, rates, rejection fields and placement dates."""
-    return _checks(t).orderBy("table_name", "constraint_name", "row_key")
+    return _value_rules(t).orderBy("table_name", "constraint_name", "row_key")
 
 
 CHECK_VIOLATIONS_SQL = "\nUNION ALL\n".join(
