@@ -120,3 +120,25 @@ def test_table_row_counts_count_repeats(spark):
 
 def test_shared_root_comes_from_the_session(spark):
     assert storage.shared_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_rerun_into_the_same_output_leaves_one_copy_of_each_report(spark, root):
+    from staffwise.plans.refresh import KPI_REPORTS, refresh_kpi_reports
+
+    out = fresh() + "/kpi"
+    first = {r.report_name: r.row_count for r in refresh_kpi_reports(spark, f"{root}/sf0.001", output=out).collect()}
+    second = {r.report_name: r.row_count for r in refresh_kpi_reports(spark, f"{root}/sf0.001", output=out).collect()}
+    assert first == second and set(first) == set(KPI_REPORTS)
+    for name, n in second.items():
+        assert spark.read.parquet(f"{out}/{name}").count() == n, name
+    assert os.path.isdir(f"{out}/_replaced")
+
+
+def test_republishing_moves_the_previous_table_aside(spark, root):
+    target = fresh()
+    upkeep.reconcile_placement_status(spark, f"{root}/sf0.001", target)
+    again = upkeep.reconcile_placement_status(spark, f"{root}/sf0.001", target)
+    stored = read_table(spark, f"{root}/sf0.001", "placements").count()
+    assert again.count() == stored
+    replaced = os.listdir(f"{target}/_replaced")
+    assert len(replaced) == 1
