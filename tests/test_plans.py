@@ -33,3 +33,21 @@ def test_plan_has_no_python_or_cartesian_steps(spark, root, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for step in FORBIDDEN:
         assert step not in plan, f"{name}: {step}"
+
+
+def test_deduplication_and_join_share_one_shuffle_per_side(spark, root):
+    from staffwise.plans.facts import placements_with_job
+    from staffwise.sources.tables import Tables
+
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        df = placements_with_job(Tables.read(spark, f"{root}/sf0.001"), "start_date")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 2, plan
