@@ -114,13 +114,12 @@ def write_tables(t: Tables, root: str, layout: str = DEFAULT_LAYOUT) -> dict[str
     """
     spark = t.spark
     run_id = storage.new_run_id()
-    stage = f"{root.rstrip('/')}/_staging/{run_id}"
     written, staged = {}, {}
-    for name, df in t.items():
-        staged[name] = f"{stage}/{name}"
-        written[name] = storage.write_staged(conform(df, name), staged[name])
-    storage.publish(spark, staged, {n: table_path(root, n, layout) for n in staged}, run_id, root.rstrip("/"))
-    storage.remove_own(spark, stage)
+    with storage.staging(spark, root, run_id) as stage:
+        for name, df in t.items():
+            staged[name] = f"{stage}/{name}"
+            written[name] = storage.write_staged(conform(df, name), staged[name])
+        storage.publish(spark, staged, {n: table_path(root, n, layout) for n in staged}, run_id, root.rstrip("/"))
     return written
 
 
@@ -164,11 +163,10 @@ def reconcile_placement_status(spark: SparkSession, root: str, target: str | Non
     out = target or storage.run_folder(spark, "reconcile_placement_status")
     fixed = reconciled_status(read_table(spark, root, "placements"))
     run_id = storage.new_run_id()
-    staged = f"{out}/_staging/{run_id}/placements"
-    storage.write_staged(fixed, staged)
     dst = table_path(out, "placements")
-    storage.publish(spark, {"placements": staged}, {"placements": dst}, run_id, out)
-    storage.remove_own(spark, f"{out}/_staging/{run_id}")
+    with storage.staging(spark, out, run_id) as stage:
+        storage.write_staged(fixed, f"{stage}/placements")
+        storage.publish(spark, {"placements": f"{stage}/placements"}, {"placements": dst}, run_id, out)
     return spark.read.schema(SCHEMAS["placements"]).parquet(dst)
 
 

@@ -111,17 +111,16 @@ def _publish_all(spark: SparkSession, results: dict[str, DataFrame], output: str
     """Write each result to staging and publish it; `parallel` Spark jobs run at once, so small
     reports share the cluster instead of queueing behind each other."""
     run_id = storage.new_run_id()
-    stage = f"{output}/_staging/{run_id}"
+    with storage.staging(spark, output, run_id) as stage:
 
-    def one(item: tuple[str, DataFrame]) -> tuple[str, int]:
-        name, df = item
-        n = storage.write_staged(df, f"{stage}/{name}")
-        storage.publish(spark, {name: f"{stage}/{name}"}, {name: f"{output}/{name}"}, run_id, output)
-        return name, n
+        def one(item: tuple[str, DataFrame]) -> tuple[str, int]:
+            name, df = item
+            n = storage.write_staged(df, f"{stage}/{name}")
+            storage.publish(spark, {name: f"{stage}/{name}"}, {name: f"{output}/{name}"}, run_id, output)
+            return name, n
 
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        counts = dict(pool.map(one, results.items()))
-    storage.remove_own(spark, stage)
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            counts = dict(pool.map(one, results.items()))
     return counts
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +78,25 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+@contextmanager
+def staging(spark: SparkSession, root: str, run_id: str) -> Iterator[str]:
+    """A new folder `<root>/_staging/<run_id>` for staged writes, removed afterwards.
+
+    The `_staging` parent is removed too when this run created it and nothing else is left in it.
+    """
+    parent = f"{root.rstrip('/')}/_staging"
+    parent_was_there = exists(spark, parent)
+    stage = f"{parent}/{run_id}"
+    try:
+        yield stage
+    finally:
+        remove_own(spark, stage)
+        if not parent_was_there:
+            fs, hpath = hadoop_path(spark, parent)
+            if fs.exists(hpath) and len(fs.listStatus(hpath)) == 0:
+                fs.delete(hpath, False)
+
+
 def publish(spark: SparkSession, staged: dict[str, str], targets: dict[str, str], run_id: str, root: str) -> None:
     """Move staged outputs into place.
 

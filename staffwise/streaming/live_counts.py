@@ -39,10 +39,9 @@ def _publish_counts(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         run_id = f"batch-{batch_id}-{storage.new_run_id()}"
-        staged = f"{output}/_staging/{run_id}/counts"
-        batch.write.parquet(staged)
-        storage.publish(spark, {"counts": staged}, {"counts": f"{output}/counts"}, run_id, output)
-        storage.remove_own(spark, f"{output}/_staging/{run_id}")
+        with storage.staging(spark, output, run_id) as stage:
+            batch.write.parquet(f"{stage}/counts")
+            storage.publish(spark, {"counts": f"{stage}/counts"}, {"counts": f"{output}/counts"}, run_id, output)
 
     return write
 

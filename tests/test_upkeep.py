@@ -104,6 +104,7 @@ def test_validated_load_replaces_tables_when_clean(spark):
     assert upkeep.validated_load(spark, source, target).count() == 0
     loaded = Tables.read(spark, target)
     assert loaded.placements.count() == 1 and loaded.jobs.count() == 1
+    assert not os.path.exists(f"{target}/_staging")
     # A second load with a violation leaves the first load in place.
     bad = fresh()
     for name, df in clean.items():
@@ -132,6 +133,7 @@ def test_rerun_into_the_same_output_leaves_one_copy_of_each_report(spark, root):
     for name, n in second.items():
         assert spark.read.parquet(f"{out}/{name}").count() == n, name
     assert os.path.isdir(f"{out}/_replaced")
+    assert not os.path.exists(f"{out}/_staging")
 
 
 def test_republishing_moves_the_previous_table_aside(spark, root):
