@@ -152,3 +152,20 @@ def test_hot_key_split_matches_plain_join(spark, how):
     rows = spark.createDataFrame([(i, 1 if i < 60 else i % 9) for i in range(100)] + [(100, None)], "id long, k long")
     right = spark.createDataFrame([(k, f"v{k}") for k in range(0, 9) if k != 7] + [(None, "null")], "k long, v string")
     assert_same_rows(rows_of_spark(join_split_hot(rows, right, "k", how)), rows_of_spark(rows.join(right, "k", how)))
+
+
+def test_reports_take_a_session_and_folder_with_parameters(spark, root, odd):
+    from builders import ts
+
+    folder = f"{root}/odd"
+    via_path = sales.stuck_jobs_by_client(spark, folder, as_of=ts("2024-12-01 00:00"), days=10)
+    via_tables = sales.stuck_jobs_by_client(odd, as_of=ts("2024-12-01 00:00"), days=10)
+    assert sorted(map(tuple, via_path.collect())) == sorted(map(tuple, via_tables.collect()))
+
+
+def test_tables_read_another_layout(spark, root):
+    folder = tempfile.mkdtemp(prefix="layout-test-")
+    for name, df in Tables.read(spark, f"{root}/sf0.001").items():
+        df.write.parquet(f"{folder}/{name}/current")
+    t = Tables.read(spark, folder, layout="{root}/{name}/current")
+    assert pipeline.funnel_counts(t).collect() == pipeline.funnel_counts(spark, f"{root}/sf0.001").collect()
