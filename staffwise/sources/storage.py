@@ -8,7 +8,6 @@ so a failed run never leaves a half-written table where readers look.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,20 +25,11 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
-
-    Read from `spark.checkpoint.dir`. Only a local session without that setting gets a fresh
-    local folder, set as its checkpoint folder so later calls agree.
-    """
+    """The folder that `spark.checkpoint.dir` names, which the driver and all executors share."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    local = tempfile.mkdtemp(prefix="staffwise-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    return configured.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
