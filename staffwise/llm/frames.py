@@ -41,7 +41,7 @@ def add_columns(
     names = [c for c in kept.columns if c not in added.fieldNames()]
     schema = T.StructType([*(kept.schema[c] for c in names), *added])
     kinds = {f.name: f.dataType.simpleString() for f in added}
-    arrow = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
+    arrow = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary(), "string": pa.string()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
