@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffwise.llm.frames import add_columns, read_documents
-from staffwise.llm.words import split_words
+from staffwise.llm.words import Words, mix, split_words
 
 BUCKET_BITS = 20
 TRAINING_TEXTS = 4000
 TRAINING_BYTES = 20_000
 FOLDS = 5
+STEMS = (4, 5)
 
 # Words are runs of letters, digits and non-ASCII bytes; sentences end at these marks.
 _byte = np.arange(256)
@@ -30,17 +31,23 @@ ENDS_SENTENCE = np.isin(_byte, list(b".!?\n"))
 
 
 def sentence_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's bucket, its sentence's number and, per sentence, the text it is in.
+    """The buckets of words and of their stems, their sentences' numbers and each sentence's text.
 
-    Sentences without a word are skipped. Upper and lower case ASCII letters are the same.
+    A stem is the first 4 or 5 bytes of a longer word, so that a word's inflected forms share what is
+    learnt about one of them. Sentences without a word are skipped. Upper and lower case ASCII letters
+    are the same.
     """
     w = split_words(texts, NOT_LETTER)
-    bucket = (w.hashes(fold_case=True) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    hashes = [w.hashes(fold_case=True)]
+    for length in STEMS:
+        stem = Words(w.data, w.text_start, w.start, np.minimum(w.start + length, w.stop), w.first)
+        hashes.append(mix(stem.hashes(fold_case=True) + np.uint64(length)))
+    bucket = (np.concatenate(hashes) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
     text = w.text_of_word()
     marks = np.cumsum(ENDS_SENTENCE[w.data])[w.start] if len(w.start) else np.zeros(0, np.int64)
     new = np.ones(len(text), bool)
     new[1:] = (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])
-    return bucket, np.cumsum(new) - 1, text[new]
+    return bucket, np.tile(np.cumsum(new) - 1, len(hashes)), text[new]
 
 
 @dataclass
@@ -65,40 +72,49 @@ def noisy_or(chance: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return -np.expm1(np.bincount(owner, np.log1p(-np.minimum(chance, 1 - 1e-12)), n))
 
 
-def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 200, sparsity: float = 4e-3) -> SentenceScorer:
-    """Fit word weights to document labels by gradient ascent on the noisy-or likelihood.
+def ascend(
+    word: np.ndarray, sentence: np.ndarray, owner: np.ndarray, toxic: np.ndarray, n_words: int, needed: float, rounds: int
+) -> tuple[np.ndarray, float]:
+    """Word weights and base score of greatest noisy-or likelihood, both classes weighing the same.
 
-    Both classes weigh the same. `sparsity` is the pull of the likelihood that a word needs for a
-    weight other than 0, so that rare words can't stand in for the texts they occur in.
+    A word keeps the weight 0 unless the likelihood pulls at it by more than `needed`.
     """
-    model = SentenceScorer(np.zeros(1 << BUCKET_BITS), -6.0)
-    if len(set(toxic.tolist())) < 2:
-        model.base = 30.0 if toxic.any() else -30.0
-        return model
-    bucket, sentence, owner = sentence_words(texts)
-    pairs = np.unique(bucket * len(texts) + owner[sentence]) // len(texts)
-    known, in_texts = np.unique(pairs, return_counts=True)
-    known = known[in_texts >= 3]
-    common = np.isin(bucket, known)
-    word, sentence = np.searchsorted(known, bucket[common]), sentence[common]
-
     importance = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
-    needed = max(sparsity, 2 * importance.max())
-    weights, base = np.zeros(len(known)), model.base
-    square, base_square = np.full(len(known), 1e-8), 1e-8
+    weights, base = np.zeros(n_words), -6.0
+    square, base_square = np.full(n_words, 1e-8), 1e-8
     for _ in range(rounds):
         total = np.bincount(sentence, weights[word], len(owner)) + base
         chance = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-        joint = np.maximum(noisy_or(chance, owner, len(texts)), 1e-9)
+        joint = np.maximum(noisy_or(chance, owner, len(toxic)), 1e-9)
         pull = (importance * (toxic - joint) / joint)[owner] * chance
-        step = np.bincount(word, pull[sentence], len(known))
+        step = np.bincount(word, pull[sentence], n_words)
         square += step**2
         rate = 0.5 / np.sqrt(square)
         weights += rate * step
         weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * needed, 0)
         base_square += pull.sum() ** 2
-        base += 0.1 * pull.sum() / np.sqrt(base_square)
-    model.weights[known], model.base = weights, base
+        base += 0.3 * pull.sum() / np.sqrt(base_square)
+    return weights, base
+
+
+def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 100, sparsity: float = 2e-3) -> SentenceScorer:
+    """Fit a sentence scorer to the labels of whole texts.
+
+    A first fit picks the words that tell the classes apart; `sparsity` keeps rare words from standing
+    in for the texts they occur in. A second fit weighs the picked words alone, unrestrained.
+    """
+    model = SentenceScorer(np.zeros(1 << BUCKET_BITS), -6.0)
+    if len(set(toxic.tolist())) < 2:
+        model.base = 30.0 if toxic.any() else -30.0
+        return model
+    bucket, sentence, owner = sentence_words(texts)
+    needed = max(sparsity, 0.5 / min(toxic.sum(), (~toxic).sum()))
+    for needed, rounds in ((needed, rounds), (0.0, 4 * rounds)):
+        known, word = np.unique(bucket, return_inverse=True)
+        weights, model.base = ascend(word, sentence, owner, toxic, len(known), needed, rounds)
+        picked = weights[word] != 0
+        bucket, sentence = bucket[picked], sentence[picked]
+    model.weights[known] = weights
     return model
 
 
