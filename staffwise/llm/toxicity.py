@@ -19,7 +19,7 @@ from staffwise.llm.frames import add_columns, read_documents
 from staffwise.llm.words import Words, mix, split_words
 
 BUCKET_BITS = 20
-TRAINING_TEXTS = 4000
+TRAINING_TEXTS = 2000
 TRAINING_BYTES = 20_000
 FOLDS = 5
 STEMS = (4, 5)
@@ -126,16 +126,13 @@ def is_held_out(doc_id: str = "doc_id"):
 def fit(docs: DataFrame, labels: DataFrame) -> SentenceScorer:
     """Train on labelled documents outside the held-out fold.
 
-    At most TRAINING_TEXTS texts of each class of up to TRAINING_BYTES bytes are used, those of
-    lowest hashed id, which bounds what the driver holds. Nulls in any column of `labels` are skipped.
+    At most TRAINING_TEXTS labels of each class are used, those of lowest hashed id, and of their texts
+    those of up to TRAINING_BYTES bytes, which bounds what the driver holds. Null labels are skipped.
     """
-    wanted = labels.where(F.col("toxic").isNotNull() & ~is_held_out()).select("doc_id", "toxic")
-    rows = docs.select("doc_id", "text").where(F.octet_length("text") <= TRAINING_BYTES).join(wanted, "doc_id")
-    parts = [
-        rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "text").limit(TRAINING_TEXTS).toArrow()
-        for label in (0, 1)
-    ]
-    table = pa.concat_tables(parts)
+    told = labels.where(~is_held_out()).select("doc_id", "toxic")
+    picked = [told.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS) for c in (0, 1)]
+    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= TRAINING_BYTES)
+    table = texts.join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "toxic").toArrow()
     texts = pa.concat_arrays(table.column("text").cast(pa.large_string()).chunks or [pa.array([], pa.large_string())])
     return train(texts, np.asarray(table.column("toxic")) == 1)
 
