@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffwise.llm.frames import add_columns, read_documents
+from staffwise.llm.voting import posterior
 from staffwise.llm.words import BYTE_VALUES, grams, mix, per_text, run_sums, split_words
 
 MIN_WORDS = 20
@@ -115,32 +116,9 @@ def rules() -> dict[str, object]:
     }
 
 
-def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
-    """Posterior probability of "good" for each vote pattern.
-
-    `patterns` holds votes (-1, 0, 1) by rule. Each rule has its own chance of each vote among good
-    and among bad texts; pseudo-counts for a rule that is right four times in five keep the two
-    classes from swapping, and a table without bad texts from being split.
-    """
-    votes = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
-    weight = counts / counts.sum()
-    # Rows are the classes bad and good, columns the votes bad, abstain and good.
-    belief = np.array([[0.4, 0.3, 0.3], [0.02, 0.3, 0.68]])
-    chance = np.repeat(belief[:, None, :], patterns.shape[1], axis=1)
-    share = np.array([0.1, 0.9])
-    good = np.zeros(len(counts))
-    for _ in range(rounds):
-        log = np.log(share) + np.einsum("prv,crv->pc", votes, np.log(chance))
-        new = 1 / (1 + np.exp(np.clip(log[:, 0] - log[:, 1], -500, 500)))
-        if np.abs(new - good).max() < 1e-9:
-            break
-        good = new
-        of = np.stack([1 - good, good]) * weight
-        chance = np.einsum("cp,prv->crv", of, votes) + 0.02 * belief[:, None, :]
-        chance /= chance.sum(axis=2, keepdims=True)
-        share = of.sum(axis=1) + 0.02 * np.array([0.1, 0.9])
-        share /= share.sum()
-    return good
+# Expected chances of the votes bad, abstain and good, for a bad and for a good text.
+BELIEF = ((0.4, 0.3, 0.3), (0.02, 0.3, 0.68))
+GOOD_SHARE = 0.9
 
 
 def judged(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -161,7 +139,7 @@ def judged(docs: DataFrame, text: str = "text") -> DataFrame:
     good = F.lit(None).cast("double")
     if seen:
         patterns = np.array([[r[c] for c in names] for r in seen])
-        found = estimate(patterns, np.array([r["count"] for r in seen], float))
+        found = posterior(patterns, np.array([r["count"] for r in seen], float), BELIEF, GOOD_SHARE)
         known = {"".join(map(str, p)): float(x) for p, x in zip(patterns, found)}
         table = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
         good = F.when(~failed, table[F.concat(*(v.cast("string") for v in votes.values()))])
