@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from staffwise.llm.words import slices
 from staffwise.sources.storage import hadoop_path, run_folder
@@ -40,15 +41,14 @@ def add_columns(
     kept = df.drop(*(f.name for f in added if f.name != text))
     names = [c for c in kept.columns if c not in added.fieldNames()]
     schema = T.StructType([*(kept.schema[c] for c in names), *added])
-    kinds = {f.name: f.dataType.simpleString() for f in added}
-    arrow = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary(), "string": pa.string()}
+    kinds = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, text):
                 made = make(piece)
                 columns = [piece.column(c) for c in names]
-                columns += [pa.array(made[c], arrow.get(kinds[c])) for c in kinds]
-                yield pa.RecordBatch.from_arrays(columns, [*names, *kinds])
+                columns += [pa.array(made[f.name], f.type) for f in kinds]
+                yield pa.RecordBatch.from_arrays(columns, [*names, *kinds.names])
 
     return kept.mapInArrow(run, schema)
