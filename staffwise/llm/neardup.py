@@ -166,8 +166,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Near-duplicate components: doc_id, n_shingles, component_id, kept; one row per row of `docs`.
 
     Documents are linked at a similarity of 0.75, and `component_id` is the smallest doc_id that can be
-    reached. `kept` marks that document. Texts without words are linked with nothing. A row without a
-    doc_id belongs to the documents with the same shingles; it is kept if none of them has an id.
+    reached. `kept` marks that document. Texts without words and rows without a doc_id are linked with
+    nothing and kept. Rows that share a doc_id count as one document.
     """
     rows = saved(signed(docs), "signatures")
     named = rows.where("n_shingles > 0 and doc_id is not null")
@@ -184,12 +184,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     of_set = sets.select("set_key", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
     of_set = of_set.select("set_key", F.coalesce("component", "id").alias("component_id"))
     labelled = rows.join(of_set, "set_key", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    component = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("component_id")).otherwise(F.col("doc_id"))
     return labelled.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
 
 
+def without_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` that `near_duplicates` keeps, a repeated row once."""
+    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    rows = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("_text"), F.struct("*").alias("_row"))
+    once = rows.join(kept, "doc_id").dropDuplicates(["doc_id", "_text"]).select("_row.*")
+    return once.unionByName(docs.where("doc_id is null"))
+
+
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate component of every stored document."""
     return near_duplicates(read_documents(spark, root))
