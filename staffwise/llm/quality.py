@@ -117,7 +117,7 @@ def rules() -> dict[str, object]:
 
 
 # Expected chances of the votes bad, abstain and good, for a bad and for a good text.
-BELIEF = ((0.4, 0.3, 0.3), (0.02, 0.3, 0.68))
+BELIEF = ((0.25, 0.25, 0.5), (0.02, 0.3, 0.68))
 GOOD_SHARE = 0.9
 
 
