@@ -25,7 +25,7 @@ from staffwise.llm.frames import add_columns, read_documents
 
 LONGEST_PIECE = 2000
 FIRST_WINDOW = 64
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 
 
 @dataclass

@@ -34,7 +34,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def add_columns(
     df: DataFrame, added: T.StructType, make: Callable[[pa.RecordBatch], dict[str, object]], text: str = "text"
 ) -> DataFrame:
-    """Append columns that `make` computes from batches of rows of about 2 MB of text.
+    """Append columns that `make` computes from batches of rows of about 1 MB of text.
 
     A column of `df` named like an added one is replaced. `make` returns one sequence per added field.
     """

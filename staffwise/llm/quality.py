@@ -150,8 +150,9 @@ def judged(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def quality_filter(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of `docs` that are judged good, with their own columns."""
-    prefixed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return judged(prefixed).where("kept").select("row.*")
+    rest = F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c != text)).alias("row")
+    good = judged(docs.select(rest, F.col(text).alias("text"))).where("kept")
+    return good.select(*(F.col("text" if c == text else f"row.`{c}`").alias(c) for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
