@@ -8,7 +8,6 @@ Commands:
   validate --source S --target T         validated load: write T only when no constraint fails
   reconcile --root R [--target T]        make placement status agree with end dates
   cascade-delete --root R [--target T]   delete matching jobs/candidates and everything under them
-  generate --output O [--seed N ...]     write synthetic tables of any size
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import SparkSession
 from staffwise.model import DEFAULT_AS_OF
 from staffwise.operators import constraints, estimates, quality, recruiting, sales, scorecards, upkeep
 from staffwise.plans import refresh
-from staffwise.sources.generate import generate_tables
 
 
 def _reports() -> dict:
@@ -75,12 +73,6 @@ def main(argv: list[str] | None = None) -> None:
     cas.add_argument("--target")
     cas.add_argument("--jobs-where", default=upkeep.DEFAULT_DOOMED_JOBS)
     cas.add_argument("--candidates-where")
-    gen = sub.add_parser("generate")
-    gen.add_argument("--output", required=True)
-    gen.add_argument("--seed", type=int, default=42)
-    gen.add_argument("--candidates", type=int, default=200)
-    gen.add_argument("--jobs", type=int, default=60)
-    gen.add_argument("--applications", type=int, default=450)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"staffwise-{args.command}").getOrCreate()
@@ -100,9 +92,6 @@ def main(argv: list[str] | None = None) -> None:
         print(upkeep.reconcile_placement_status(spark, args.root, args.target).count(), "placements written")
     elif args.command == "cascade-delete":
         upkeep.cascade_delete(spark, args.root, args.target, args.candidates_where, args.jobs_where).show(truncate=False)
-    elif args.command == "generate":
-        t = generate_tables(spark, args.seed, candidates=args.candidates, jobs=args.jobs, applications=args.applications)
-        print(upkeep.write_tables(t, args.output))
 
 
 if __name__ == "__main__":

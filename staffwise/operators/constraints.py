@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.model import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, TABLE_NAMES, UNIQUE_PAIR_CONSTRAINT
+from staffwise.plans.facts import join_split_hot
 from staffwise.sources.tables import Tables, reads_tables
 
 
@@ -157,13 +158,11 @@ def _foreign_keys(t: Tables) -> DataFrame:
             F.col("missing_key").isNotNull()
         ).distinct()
         if fk.hot_parents:
-            # Dangling values first, from the distinct references: a hot parent (one job holding a
-            # tenth of all applications) collapses to one row before any shuffle. Only the rows
-            # holding a dangling value are then fetched; that key set is small, so adaptive
-            # execution broadcasts it after measuring it, instead of shuffling every child row by
-            # its reference.
+            # Dangling values first, from the distinct references, in which a hot parent (one job
+            # holding a tenth of all applications) is a single row. Only rows with a dangling value are
+            # then fetched; a missing parent can be hot itself, so the fetch splits hot keys off.
             dangling = child.select("missing_key").distinct().join(parent, "missing_key", "left_anti")
-            offending = child.join(dangling, "missing_key")
+            offending = join_split_hot(child, dangling, "missing_key", "left_semi")
         else:
             # References spread evenly (a few children per application): one anti-join.
             offending = child.join(parent, "missing_key", "left_anti")

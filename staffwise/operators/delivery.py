@@ -57,6 +57,12 @@ def weekly_starts(t: Tables) -> DataFrame:
     return weekly_placement_trend(t).withColumnRenamed("placements", "starts")
 
 
+WEEKLY_STARTS_SQL = """
+SELECT CAST(date_trunc('week', start_date) AS TIMESTAMP) AS week, count(DISTINCT placement_id) AS starts
+FROM placements WHERE start_date IS NOT NULL GROUP BY 1
+"""
+
+
 @reads_tables
 def weekly_ends(t: Tables) -> DataFrame:
     """Ended placements per ISO week of their end date (Monday 00:00 UTC), whatever the status."""

@@ -282,3 +282,8 @@ FROM placements WHERE start_date IS NOT NULL GROUP BY 1
 def placement_status_counts(t: Tables) -> DataFrame:
     """Placements in every status with the count named `count` (the pipeline report's spelling)."""
     return placements_by_status(t).withColumnRenamed("placements", "count")
+
+
+PLACEMENT_STATUS_COUNTS_SQL = """
+SELECT status, count(DISTINCT placement_id) AS "count" FROM placements GROUP BY status
+"""

@@ -274,8 +274,16 @@ SELECT sum(days)::DOUBLE / NULLIF(count(days), 0) AS avg_days_to_offer,
 FROM d
 """
 
-# The drop-off report is the stage count read from the top.
-drop_off_points = funnel_counts
+
+@reads_tables
+def drop_off_points(t: Tables) -> DataFrame:
+    """Where candidates drop out: applications per current stage, most common first."""
+    return funnel_counts(t)
+
+
+DROP_OFF_POINTS_SQL = """
+SELECT stage, count(DISTINCT application_id) AS applications FROM applications GROUP BY stage
+"""
 
 
 @reads_tables

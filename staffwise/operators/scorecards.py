@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions import sql_text as sql
 from staffwise.functions.measures import count_where, mean_of, ratio, utc_date, week_start
-from staffwise.plans.facts import applications_by_id, jobs_of, per_application_activity, unique_rows
+from staffwise.plans.facts import applications_by_id, jobs_of, per_application_activity, placements_by_application, unique_rows
 from staffwise.plans.rollups import jobs_with_totals_per_client
-from staffwise.operators.pipeline import fill_days_per_job
 from staffwise.sources.tables import Tables, reads_tables
 
 ACTIVITY = ["interviews", "offers", "accepted_offers", "placements"]
@@ -180,30 +179,62 @@ FROM e WHERE week IS NOT NULL GROUP BY week
 """
 
 
-def _one_row(spark: SparkSession, **scalars: DataFrame) -> DataFrame:
-    """One row whose columns are uncorrelated scalar subqueries (each a one-value aggregate)."""
-    return spark.range(1).select(*[df.scalar().alias(name) for name, df in scalars.items()])
-
-
 @reads_tables
 def kpi_snapshot(t: Tables, early_days: int = 30) -> DataFrame:
     """One headline row: open jobs, applications, active placements, offer acceptance, time to fill,
-    margin and early termination."""
-    placements = unique_rows(t.placements, "placement_id", "status", "start_date", "end_date", "bill_rate", "pay_rate", done=t.deduplicated)
-    fill = fill_days_per_job(t)
-    ended = placements.where(F.col("end_date").isNotNull())
+    margin and early termination.
+
+    Placements are summed per application, those sums and the applications per job, and the jobs to one
+    row, so each table is read once.
+    """
     margin = F.col("bill_rate") - F.col("pay_rate")
-    return _one_row(
-        t.spark,
-        open_jobs=t.jobs.agg(count_where(F.col("status") == "open")),
-        applications=t.applications.agg(F.count_distinct("application_id")),
-        active_placements=placements.agg(count_where(F.col("status") == "active")),
-        offer_acceptance_rate=t.offers.agg(ratio(count_where(F.col("result") == "accepted"), F.count("*"), 4)),
-        avg_days_to_fill=fill.agg(mean_of(F.sum("fill_days"), F.sum("n"), 2, scale=0)),
-        avg_margin_dollars=placements.agg(mean_of(F.sum(margin), F.count(margin), 2)),
-        early_termination_rate=ended.agg(
-            ratio(count_where(F.datediff("end_date", "start_date") <= early_days), F.count("*"), 4)
-        ),
+    ended = F.col("end_date").isNotNull()
+    placements = placements_by_application(t, "status", "start_date", "end_date", "bill_rate", "pay_rate")
+    per_application = placements.groupBy("application_id").agg(
+        count_where(F.col("status") == "active").alias("active"),
+        F.sum(margin).alias("margin"),
+        F.count(margin).alias("margins"),
+        count_where(ended).alias("ended"),
+        count_where(ended & (F.datediff("end_date", "start_date") <= early_days)).alias("early"),
+        F.count("start_date").alias("starts"),
+        F.sum(F.unix_date("start_date")).alias("start_days"),
+    )
+    applications = applications_by_id(t, "job_id").withColumn("stored", F.col("application_id"))
+    stored = F.col("stored").isNotNull()
+    per_job = (
+        applications.join(per_application, "application_id", "full")
+        .groupBy("job_id")
+        .agg(
+            F.count("stored").alias("applications"),
+            *[F.sum(c).alias(c) for c in ("active", "margin", "margins", "ended", "early")],
+            *[F.sum(F.when(stored, F.col(c))).alias(c) for c in ("starts", "start_days")],
+        )
+    )
+    # Only a stored job has an opening day, so other placements add nothing to the days to fill.
+    opened = F.unix_date(utc_date("created_at"))
+    jobs = t.jobs.select("job_id", F.col("status").alias("job_status"), opened.alias("opened"))
+    summed = per_job.join(jobs, "job_id", "full").agg(
+        count_where(F.col("job_status") == "open").alias("open_jobs"),
+        F.coalesce(F.sum("applications"), F.lit(0)).alias("applications"),
+        F.coalesce(F.sum("active"), F.lit(0)).alias("active_placements"),
+        mean_of(
+            F.sum(F.col("start_days") - F.col("starts") * F.col("opened")),
+            F.sum(F.when(F.col("opened").isNotNull(), F.col("starts"))),
+            2,
+            scale=0,
+        ).alias("avg_days_to_fill"),
+        mean_of(F.sum("margin"), F.sum("margins"), 2).alias("avg_margin_dollars"),
+        ratio(F.sum("early"), F.sum("ended"), 4).alias("early_termination_rate"),
+    )
+    accepted = t.offers.agg(ratio(count_where(F.col("result") == "accepted"), F.count("*"), 4))
+    return summed.select(
+        "open_jobs",
+        "applications",
+        "active_placements",
+        accepted.scalar().alias("offer_acceptance_rate"),
+        "avg_days_to_fill",
+        "avg_margin_dollars",
+        "early_termination_rate",
     )
 
 

@@ -1,22 +1,22 @@
 """Table upkeep: creating, loading, appending, updating and deleting staffing tables.
 
 Parquet has no UPDATE, DELETE or constraints, so each change is a new DataFrame derived from the
-stored one and written as a whole table. Writes are staged in a folder this run creates and then
-published with a rename (`staffwise.sources.storage`), so readers never see a half-written table
-and a failed run leaves the previous table where it was.
+stored one and written as a whole table. All tables of a change are published in a single step
+(`staffwise.sources.storage`), so readers and failed runs never meet a mixture of old and new ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from staffwise.functions.measures import instant
-from staffwise.model import DEFAULT_AS_OF, DEFAULTS, SCHEMAS, TABLE_NAMES
+from staffwise.model import DEFAULT_AS_OF, DEFAULTS, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from staffwise.operators.constraints import violation_counts
 from staffwise.plans.facts import join_split_hot
 from staffwise.sources import storage
@@ -25,10 +25,15 @@ from staffwise.sources.tables import DEFAULT_LAYOUT, Tables, read_table, reads_t
 POSITION_BITS = 33  # monotonically_increasing_id keeps the row's place within its partition in the low 33 bits.
 
 
-def create_tables(spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT) -> None:
-    """Create the six tables empty with their declared schemas; tables that already exist are kept."""
-    for name in TABLE_NAMES:
-        spark.createDataFrame([], SCHEMAS[name]).write.mode("ignore").parquet(table_path(root, name, layout))
+def create_tables(spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT, replace: bool = False) -> None:
+    """Create the six tables empty with their declared schemas.
+
+    Tables that already exist are kept, unless `replace` asks for all six to start empty again.
+    """
+    empty = Tables(**{name: spark.createDataFrame([], SCHEMAS[name]) for name in TABLE_NAMES})
+    stored = storage.published(spark, root)
+    known = [n for n in TABLE_NAMES if n in stored or storage.exists(spark, table_path(root, n, layout))]
+    write_tables(empty, root, [n for n in TABLE_NAMES if replace or n not in known])
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -83,44 +88,39 @@ def assign_ids(df: DataFrame, id_col: str, order_by: list[str], start: int, work
     )
 
 
-def append_applications(
-    spark: SparkSession,
-    table: str,
-    batch: DataFrame,
-    order_by: list[str],
-    as_of: datetime = DEFAULT_AS_OF,
+def append_rows(
+    spark: SparkSession, table: str, name: str, batch: DataFrame, order_by: list[str], as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Append `batch` to the applications table stored in folder `table`; return the table after.
+    """Append `batch` to the table `name` stored in folder `table`; return the table after.
 
-    Batch rows get application_id = M + 1, M + 2, ... in `order_by` order, M being the largest
-    stored id (0 when empty); omitted applied_at and stage take their defaults. The batch may be
-    derived from the table itself: it is sorted and written to a work folder in full before anything
-    is added to the table, and stored rows are never rewritten.
+    Batch rows get the ids M + 1, M + 2, ... in `order_by` order, M being the largest stored id (0 when
+    empty); omitted columns take their defaults. The batch may be derived from the table itself: it is
+    sorted and written to a work folder in full before anything is added to the table, and stored rows
+    are never rewritten.
     """
-    stored = spark.read.schema(SCHEMAS["applications"]).parquet(table)
-    top = stored.agg(F.max("application_id")).first()[0] or 0
-    run = storage.run_folder(spark, "append_applications")
-    # assign_ids writes the whole sorted batch to `run` first, so the append below reads that copy
-    # and never the table it is adding to.
-    numbered = assign_ids(batch, "application_id", order_by, top + 1, run)
-    apply_defaults(numbered, "applications", as_of).write.mode("append").parquet(table)
-    return spark.read.schema(SCHEMAS["applications"]).parquet(table)
+    key = PRIMARY_KEYS[name]
+    stored = spark.read.schema(SCHEMAS[name]).parquet(table)
+    top = stored.agg(F.max(key)).first()[0] or 0
+    with storage.work_folder(spark, f"append_{name}") as work:
+        numbered = assign_ids(batch.drop(key), key, order_by, top + 1, work)
+        apply_defaults(numbered, name, as_of).write.mode("append").parquet(table)
+    return spark.read.schema(SCHEMAS[name]).parquet(table)
 
 
-def write_tables(t: Tables, root: str, layout: str = DEFAULT_LAYOUT) -> dict[str, int]:
-    """Replace the six tables under `root` with `t`; returns rows written per table.
+def append_applications(
+    spark: SparkSession, table: str, batch: DataFrame, order_by: list[str], as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Append applications to their table in folder `table`, as `append_rows` says."""
+    return append_rows(spark, table, "applications", batch, order_by, as_of)
 
-    All six are staged first and published only after every write succeeded.
-    """
-    spark = t.spark
-    run_id = storage.new_run_id()
-    written, staged = {}, {}
-    with storage.staging(spark, root, run_id) as stage:
-        for name, df in t.items():
-            staged[name] = f"{stage}/{name}"
-            written[name] = storage.write_staged(conform(df, name), staged[name])
-        storage.publish(spark, staged, {n: table_path(root, n, layout) for n in staged}, run_id, root.rstrip("/"))
-    return written
+
+def write_tables(t: Tables, root: str, names: Iterable[str] = TABLE_NAMES) -> dict[str, int]:
+    """Replace the named tables under `root` with those of `t`, all at once; returns rows per table."""
+    names = list(names)
+    if not names:
+        return {}
+    with storage.publishing(t.spark, root, names) as folder:
+        return {name: storage.write_counted(conform(t.get(name), name), f"{folder}/{name}") for name in names}
 
 
 VIOLATION_SCHEMA = StructType(
@@ -135,14 +135,14 @@ def validated_load(
     input, and replace the tables under `target` only when nothing fails.
 
     Returns one row per violated constraint with its number of findings; empty means the tables
-    were written. On any violation nothing is written. `target` defaults to a new folder under the
+    were written, all six in one step. On any violation, and on any failure, the target stays as it was. `target` defaults to a new folder under the
     cluster's shared checkpoint folder.
     """
     t = Tables.read(spark, source, layout)
     # One row per declared constraint at most, so the outcome is small enough to bring back.
     found = violation_counts(t).collect()
     if not found:
-        write_tables(t, target or storage.run_folder(spark, "validated_load"), layout)
+        write_tables(t, target or storage.run_folder(spark, "validated_load"))
     return spark.createDataFrame(found, VIOLATION_SCHEMA)
 
 
@@ -162,12 +162,9 @@ def reconcile_placement_status(spark: SparkSession, root: str, target: str | Non
     (default: a new folder under the shared checkpoint folder); returns the written table."""
     out = target or storage.run_folder(spark, "reconcile_placement_status")
     fixed = reconciled_status(read_table(spark, root, "placements"))
-    run_id = storage.new_run_id()
-    dst = table_path(out, "placements")
-    with storage.staging(spark, out, run_id) as stage:
-        storage.write_staged(fixed, f"{stage}/placements")
-        storage.publish(spark, {"placements": f"{stage}/placements"}, {"placements": dst}, run_id, out)
-    return spark.read.schema(SCHEMAS["placements"]).parquet(dst)
+    with storage.publishing(spark, out, ["placements"]) as folder:
+        fixed.write.parquet(f"{folder}/placements")
+    return read_table(spark, out, "placements")
 
 
 def _one_row(spark: SparkSession, **scalars: DataFrame) -> DataFrame:
@@ -198,37 +195,26 @@ def doomed_keys(
     are matched to doomed keys with hot jobs and candidates split off (`join_split_hot`), so the
     hot job is never shuffled into one partition.
     """
-    dc = dj = None
+    doomed: dict[str, DataFrame] = {}
     parts = []
-    if candidates_where is not None:
-        dc = t.candidates.where(_cond(candidates_where)).select("candidate_id").where(F.col("candidate_id").isNotNull()).distinct()
-        apps = t.applications.select("application_id", "candidate_id")
-        parts.append(join_split_hot(apps, dc, "candidate_id", "left_semi").select("application_id"))
-    if jobs_where is not None:
-        dj = t.jobs.where(_cond(jobs_where)).select("job_id").where(F.col("job_id").isNotNull()).distinct()
-        apps = t.applications.select("application_id", "job_id")
-        parts.append(join_split_hot(apps, dj, "job_id", "left_semi").select("application_id"))
-    if parts:
-        apps = reduce(DataFrame.unionByName, parts).where(F.col("application_id").isNotNull()).distinct()
-    else:
-        apps = t.applications.select("application_id").limit(0)
-    return dc, dj, apps
+    for key, table, where in (("candidate_id", t.candidates, candidates_where), ("job_id", t.jobs, jobs_where)):
+        if where is not None:
+            doomed[key] = table.where(_cond(where)).select(key).where(F.col(key).isNotNull()).distinct()
+            parts.append(join_split_hot(t.applications.select("application_id", key), doomed[key], key, "left_semi"))
+    ids = [p.select("application_id") for p in parts] or [t.applications.select("application_id").limit(0)]
+    apps = reduce(DataFrame.unionByName, ids).where(F.col("application_id").isNotNull()).distinct()
+    return doomed.get("candidate_id"), doomed.get("job_id"), apps
 
 
 def without_doomed(t: Tables, dc: DataFrame | None, dj: DataFrame | None, apps: DataFrame) -> Tables:
     """The tables with doomed rows removed; every remaining row is unchanged."""
+    keys = {"candidates": ("candidate_id", dc), "jobs": ("job_id", dj)}
 
-    def drop(df: DataFrame, keys: DataFrame | None, key: str) -> DataFrame:
-        return df if keys is None else df.join(keys, key, "left_anti").select(df.columns)
+    def drop(df: DataFrame, name: str) -> DataFrame:
+        key, doomed = keys.get(name, ("application_id", apps))
+        return df if doomed is None else df.join(doomed, key, "left_anti").select(df.columns)
 
-    return Tables(
-        candidates=drop(t.candidates, dc, "candidate_id"),
-        jobs=drop(t.jobs, dj, "job_id"),
-        applications=drop(t.applications, apps, "application_id"),
-        interviews=drop(t.interviews, apps, "application_id"),
-        offers=drop(t.offers, apps, "application_id"),
-        placements=drop(t.placements, apps, "application_id"),
-    )
+    return Tables(**{name: drop(df, name) for name, df in t.items()})
 
 
 def delete_cascading(
@@ -250,29 +236,27 @@ def cascade_delete(
     """Delete matching candidates and jobs with everything hanging off them, write the six remaining
     tables under `target`, and return rows before, deleted and after per table.
 
-    The doomed application ids are written once and read back, so the three child deletions do not
-    each recompute them. Default: no candidates, and jobs whose status is exactly 'canceled'.
-    `target` defaults to a new folder under the shared checkpoint folder.
+    Each stored table is read once to write what remains, counting its rows on the way; jobs, candidates
+    and the keys of applications are read once before, to find what goes. Default: no candidates, and
+    jobs whose status is exactly 'canceled'. `target` defaults to a new folder under the shared
+    checkpoint folder.
     """
     t = Tables.read(spark, root)
-    out = target or storage.run_folder(spark, "cascade_delete")
-    dc, dj, apps = doomed_keys(t, candidates_where, jobs_where)
-    work = f"{out}/_work/{storage.new_run_id()}"
-    apps.write.parquet(f"{work}/doomed_applications")
-    apps = spark.read.parquet(f"{work}/doomed_applications")
-    after = write_tables(without_doomed(t, dc, dj, apps), out)
-    storage.remove_own(spark, work)
-    rows = []
-    for name, df in t.items():
-        rows.append(
-            df.agg(F.count("*").alias("n")).select(
-                F.lit(name).alias("table_name"),
-                F.col("n").alias("rows_before"),
-                (F.col("n") - F.lit(after[name])).alias("rows_deleted"),
-                F.lit(after[name]).cast("long").alias("rows_after"),
-            )
-        )
-    return reduce(DataFrame.unionByName, rows)
+    with storage.work_folder(spark, "doomed") as work:
+
+        def kept(df: DataFrame, name: str) -> DataFrame:
+            df.write.parquet(f"{work}/{name}")
+            return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+
+        keys = kept(t.applications.select("application_id", "candidate_id", "job_id"), "keys")
+        dc, dj, apps = doomed_keys(t.with_table("applications", keys), candidates_where, jobs_where)
+        dc, dj = (None if d is None else kept(d, name) for d, name in ((dc, "candidates"), (dj, "jobs")))
+        before = {name: Observation() for name in TABLE_NAMES}
+        read = Tables(**{name: df.observe(before[name], F.count(F.lit(1)).alias("rows")) for name, df in t.items()})
+        remaining = without_doomed(read, dc, dj, kept(apps, "applications"))
+        after = write_tables(remaining, target or storage.run_folder(spark, "cascade_delete"))
+    rows = [(name, n := before[name].get["rows"], n - after[name], after[name]) for name in TABLE_NAMES]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
 
 
 def _constraint_sql() -> str:

@@ -58,6 +58,8 @@ def placements_with_job(t: Tables, *cols: str) -> DataFrame:
     Placements with no stored application drop out. job_id may still be NULL or dangling; the join
     to `jobs` that follows decides attribution.
     """
+    if t.placed is not None:
+        return t.placed.select(*dict.fromkeys(["application_id", "placement_id", *cols, "job_id"]))
     p = placements_by_application(t, *cols)
     a = applications_by_id(t, "job_id")
     return p.join(a, "application_id")
@@ -68,32 +70,28 @@ def jobs_of(t: Tables, *cols: str) -> DataFrame:
     return t.jobs.select("job_id", *[c for c in cols if c != "job_id"])
 
 
-# A job holding at least this share of the rows being joined counts as hot. At most 1 / HOT_SHARE
-# jobs can qualify, which bounds what is broadcast.
-HOT_SHARE = 0.01
-
-
-def join_split_hot(rows: DataFrame, right: DataFrame, key: str, how: str = "inner", hot_share: float = HOT_SHARE) -> DataFrame:
+def join_split_hot(rows: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """`rows.join(right, key, how)` for inner, left_semi and left_anti joins, safe against hot keys.
 
-    Keys holding at least `hot_share` of `rows` are found from per-key counts (partial
-    aggregation, so a hot key is one row per task). The matching `right` rows, for at most
-    1 / hot_share keys, are broadcast and joined without moving `rows`; every other row takes an
-    ordinary join that no longer meets a hot key. The branches share their scans and shuffles
-    through exchange reuse.
+    A key is hot when it has more rows than a shuffle partition's fair share, which at most as many keys
+    can have as there are partitions. Hot keys are found from per-key counts (partial aggregation, so a
+    hot key is one row per task). The `right` rows of these few keys are broadcast and joined without
+    moving `rows`; every other row takes an ordinary join that no longer meets a hot key. `right` has
+    one row per key. The branches share their scans and shuffles through exchange reuse.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_key = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    total = per_key.agg(F.sum("_rows"))
-    hot = per_key.where(F.col(key).isNotNull() & (F.col("_rows") >= total.scalar() * hot_share)).select(key)
+    fair_share = per_key.agg(F.sum("_rows") / partitions)
+    hot = per_key.where(F.col(key).isNotNull() & (F.col("_rows") > fair_share.scalar())).select(key)
     hot_right = right.join(F.broadcast(hot), key, "left_semi")
     hot_rows = rows.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_right), key, how)
     cold_rows = rows.join(F.broadcast(hot), key, "left_anti").join(right, key, how)
     return hot_rows.unionByName(cold_rows)
 
 
-def join_jobs(rows: DataFrame, t: Tables, *cols: str, hot_share: float = HOT_SHARE) -> DataFrame:
+def join_jobs(rows: DataFrame, t: Tables, *cols: str) -> DataFrame:
     """Row-level inner join of `rows` (with a job_id) to job columns, hot jobs split off."""
-    return join_split_hot(rows, jobs_of(t, *cols), "job_id", "inner", hot_share)
+    return join_split_hot(rows, jobs_of(t, *cols), "job_id")
 
 
 def per_application_activity(t: Tables) -> DataFrame:

@@ -1,10 +1,9 @@
-"""Scheduled jobs that run whole families of reports and checks and write each result to its own
-folder.
+"""Scheduled jobs that run whole families of reports and checks.
 
-Every output is first written under `<output>/_staging/<run id>/` and then published to
-`<output>/<name>` with a rename, so a reader never sees a half-written report; an earlier copy is
-moved to `<output>/_replaced/<run id>/` rather than overwritten in place. A rerun after a stop
-publishes a complete new copy of every report and leaves no duplicates behind.
+The tables are first written without repeated deliveries, and placements joined to their applications,
+once per run; all reports then read these copies. Each result gets a folder of its own, and all of them
+are published together (`staffwise.sources.storage`), so readers find the previous run's results until
+every new one is complete.
 """
 
 from __future__ import annotations
@@ -16,10 +15,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.model import DEFAULT_AS_OF, TABLE_NAMES
+from staffwise.model import DEFAULT_AS_OF
 from staffwise.operators import delivery, pipeline, quality, recruiting, sales
 from staffwise.sources import storage
-from staffwise.sources.tables import Tables, table_path, unique_snapshot
+from staffwise.sources.tables import Tables, prepared
 
 # The report families and the reports in each, run with their default parameters.
 FUNNEL_REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -30,7 +29,7 @@ FUNNEL_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "time_to_fill": pipeline.time_to_fill,
     "avg_time_to_fill": pipeline.avg_time_to_fill,
     "offer_acceptance_rate": pipeline.offer_acceptance_rate,
-    "placements_by_status": pipeline.placements_by_status,
+    "placement_status_counts": pipeline.placement_status_counts,
     "avg_placement_margin": pipeline.avg_placement_margin,
     "weekly_placement_trend": pipeline.weekly_placement_trend,
 }
@@ -45,6 +44,7 @@ RECRUITING_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "rejection_reasons": recruiting.rejection_reasons,
     "time_to_first_interview": recruiting.time_to_first_interview,
     "time_to_offer": recruiting.time_to_offer,
+    "drop_off_points": recruiting.drop_off_points,
     "candidates_in_funnel": recruiting.candidates_in_funnel,
 }
 SALES_REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -64,7 +64,7 @@ DELIVERY_REPORTS: dict[str, Callable[..., DataFrame]] = {
     "placements_by_status": delivery.placements_by_status,
     "active_placements": delivery.active_placements,
     "active_placements_by_client": delivery.active_placements_by_client,
-    "weekly_placement_trend": delivery.weekly_placement_trend,
+    "weekly_starts": delivery.weekly_starts,
     "weekly_ends": delivery.weekly_ends,
     "early_termination_rate": delivery.early_termination_rate,
     "early_termination_by_client": delivery.early_termination_by_client,
@@ -87,105 +87,55 @@ USES_AS_OF = {"open_job_aging", "stuck_jobs_by_client", "dq_stale_pending_interv
 COUNT_CHECKS = {"dq_orphan_app_candidates": "orphan_app_candidates", "dq_orphan_app_jobs": "orphan_app_jobs"}
 
 
-# Above this much stored input, reports share one de-duplicated snapshot of the tables: writing it
-# costs one wide shuffle per table, which pays off once dozens of reports would each shuffle again.
-SNAPSHOT_MIN_BYTES = 2 << 30
-
-
-def _tables_for_reports(spark: SparkSession, root: str, out: str, snapshot: bool | None) -> tuple[Tables, str | None]:
-    """The tables the reports read, and the snapshot folder to remove afterwards (if one was made)."""
-    t = Tables.read(spark, root)
-    if snapshot is None:
-        snapshot = sum(storage.size_in_bytes(spark, table_path(root, n)) for n in TABLE_NAMES) >= SNAPSHOT_MIN_BYTES
-    if not snapshot:
-        return t, None
-    folder = f"{out}/_snapshot/{storage.new_run_id()}"
-    return unique_snapshot(t, folder), folder
-
-
 def _run(fn: Callable[..., DataFrame], name: str, t: Tables, as_of: datetime) -> DataFrame:
     return fn(t, as_of=as_of) if name in USES_AS_OF else fn(t)
 
 
-def _publish_all(spark: SparkSession, results: dict[str, DataFrame], output: str, parallel: int = 8) -> dict[str, int]:
-    """Write each result to staging and publish it; `parallel` Spark jobs run at once, so small
-    reports share the cluster instead of queueing behind each other."""
-    run_id = storage.new_run_id()
-    with storage.staging(spark, output, run_id) as stage:
+def _write_all(reports: dict[str, Callable[..., DataFrame]], t: Tables, as_of: datetime, folder: str, parallel: int = 8) -> dict[str, int]:
+    """Write each report to its folder and return its number of rows; `parallel` Spark jobs run at
+    once, so small reports share the cluster instead of queueing behind each other."""
 
-        def one(item: tuple[str, DataFrame]) -> tuple[str, int]:
-            name, df = item
-            n = storage.write_staged(df, f"{stage}/{name}")
-            storage.publish(spark, {name: f"{stage}/{name}"}, {name: f"{output}/{name}"}, run_id, output)
-            return name, n
+    def one(item: tuple[str, Callable[..., DataFrame]]) -> tuple[str, int]:
+        name, fn = item
+        return name, storage.write_counted(_run(fn, name, t, as_of), f"{folder}/{name}")
 
-        with ThreadPoolExecutor(max_workers=parallel) as pool:
-            counts = dict(pool.map(one, results.items()))
-    return counts
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return dict(pool.map(one, reports.items()))
 
 
 def refresh_kpi_reports(
-    spark: SparkSession,
-    root: str,
-    as_of: datetime = DEFAULT_AS_OF,
-    output: str | None = None,
-    snapshot: bool | None = None,
+    spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Compute every funnel, recruiting, sales and delivery report over the tables under `root` and
-    publish each to `<output>/<report>`; returns (report_name, row_count) per report.
-
-    For large inputs (see `SNAPSHOT_MIN_BYTES`; `snapshot` forces either way) the tables are first
-    written once without repeated deliveries (`unique_snapshot`), so the reports share one
-    de-duplication per table; the snapshot is removed after publishing.
+    publish them under `output`; returns (report_name, row_count) per report.
 
-    `output` defaults to a new folder under the cluster's shared checkpoint folder.
+    `storage.published(spark, output)` says where each report is. `output` defaults to a new folder
+    under the cluster's shared checkpoint folder.
     """
-    out = (output or storage.run_folder(spark, "kpi_reports")).rstrip("/")
-    t, made = _tables_for_reports(spark, root, out, snapshot)
-    results = {name: _run(fn, name, t, as_of) for name, fn in KPI_REPORTS.items()}
-    counts = _publish_all(spark, results, out)
-    if made:
-        storage.remove_own(spark, made)
+    out = output or storage.run_folder(spark, "kpi_reports")
+    with storage.work_folder(spark, "kpi_tables") as work, storage.publishing(spark, out, KPI_REPORTS) as folder:
+        counts = _write_all(KPI_REPORTS, prepared(Tables.read(spark, root), work), as_of, folder)
     return spark.createDataFrame(sorted(counts.items()), "report_name string, row_count bigint")
 
 
 def quality_check_summary(
-    spark: SparkSession,
-    root: str,
-    as_of: datetime = DEFAULT_AS_OF,
-    output: str | None = None,
-    snapshot: bool | None = None,
+    spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Run every data-quality check, publish each one's findings to `<output>/<check>`, write the
-    summary to `<output>/summary`, and return (check_name, findings) per check.
+    """Run every data-quality check, publish each one's findings and the summary under `output`, and
+    return the summary: (check_name, findings) per check.
 
     findings is the number of rows a check returns; for the two orphan counts it is the count, and
     for unknown category values the total of their row counts.
     """
-    out = (output or storage.run_folder(spark, "quality_checks")).rstrip("/")
-    t, made = _tables_for_reports(spark, root, out, snapshot)
-    results = {name: _run(fn, name, t, as_of) for name, fn in quality.CHECKS.items()}
-    counts = _publish_all(spark, results, out)
-    if made:
-        storage.remove_own(spark, made)
-    findings = []
-    for name in results:
-        written = spark.read.parquet(f"{out}/{name}")
-        if name in COUNT_CHECKS:
-            findings.append(written.select(F.lit(name).alias("check_name"), F.col(COUNT_CHECKS[name]).cast("long").alias("findings")))
-        elif name == "dq_unknown_status_values":
-            findings.append(
-                written.agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("findings")).select(
-                    F.lit(name).alias("check_name"), "findings"
-                )
-            )
-        else:
-            findings.append(spark.createDataFrame([(name, counts[name])], "check_name string, findings bigint"))
-    summary = findings[0]
-    for f in findings[1:]:
-        summary = summary.unionByName(f)
-    _publish_all(spark, {"summary": summary.coalesce(1)}, out)
-    return spark.read.parquet(f"{out}/summary")
+    out = output or storage.run_folder(spark, "quality_checks")
+    names = [*quality.CHECKS, "summary"]
+    with storage.work_folder(spark, "quality_tables") as work, storage.publishing(spark, out, names) as folder:
+        counts = _write_all(quality.CHECKS, prepared(Tables.read(spark, root), work), as_of, folder)
+        for name, column in {**COUNT_CHECKS, "dq_unknown_status_values": "row_count"}.items():
+            counts[name] = spark.read.parquet(f"{folder}/{name}").agg(F.coalesce(F.sum(column), F.lit(0))).first()[0]
+        summary = spark.createDataFrame(sorted(counts.items()), "check_name string, findings bigint")
+        summary.coalesce(1).write.parquet(f"{folder}/summary")
+    return summary
 
 
 def _sql_of(fn: Callable[..., DataFrame], name: str) -> str:

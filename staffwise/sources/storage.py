@@ -1,19 +1,25 @@
-"""Writing tables and reports: shared work folders, staged writes and publishing.
+"""Writing tables and reports: shared work folders, and publishing that is all or nothing.
 
-Output that later steps read goes to a shared folder, the one the cluster names in
-`spark.checkpoint.dir`, so that a lost executor never takes a machine-local file with it.
-Writes are staged under a folder made by this run and then published with a file-system rename,
-so a failed run never leaves a half-written table where readers look.
+Work that later steps read goes to the folder the cluster names in `spark.checkpoint.dir`, so that a
+lost executor never takes a machine-local file with it.
+
+Results are published by reference. A run writes its tables or reports to new folders under
+`<root>/versions/` and then adds one small list of where everything is to `<root>/_published/`. Adding
+that file is the single step that switches readers over: before it they find all the old results,
+after it all the new ones. Nothing is renamed or overwritten, so a run that stops midway changes
+nothing.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -48,63 +54,76 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under a file or folder, from file-system metadata (no data is read)."""
-    fs, hpath = hadoop_path(spark, path)
-    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, hsrc = hadoop_path(spark, src)
-    _, hdst = hadoop_path(spark, dst)
-    fs.mkdirs(hdst.getParent())
-    if not fs.rename(hsrc, hdst):
-        raise OSError(f"could not rename {src} to {dst}")
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created (staging only; never a caller's path)."""
+    """Remove a folder that this run created (never a caller's path)."""
     fs, hpath = hadoop_path(spark, path)
     fs.delete(hpath, True)
 
 
 @contextmanager
-def staging(spark: SparkSession, root: str, run_id: str) -> Iterator[str]:
-    """A new folder `<root>/_staging/<run_id>` for staged writes, removed afterwards.
-
-    The `_staging` parent is removed too when this run created it and nothing else is left in it.
-    """
-    parent = f"{root.rstrip('/')}/_staging"
-    parent_was_there = exists(spark, parent)
-    stage = f"{parent}/{run_id}"
+def work_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder in shared storage for one run, removed at the end, also after a failure."""
+    folder = run_folder(spark, job)
     try:
-        yield stage
+        yield folder
     finally:
-        remove_own(spark, stage)
-        if not parent_was_there:
-            fs, hpath = hadoop_path(spark, parent)
-            if fs.exists(hpath) and len(fs.listStatus(hpath)) == 0:
-                fs.delete(hpath, False)
+        remove_own(spark, folder)
 
 
-def publish(spark: SparkSession, staged: dict[str, str], targets: dict[str, str], run_id: str, root: str) -> None:
-    """Move staged outputs into place.
+def _lists(spark: SparkSession, root: str) -> list[str]:
+    """Names of the published lists under `root`, oldest first."""
+    fs, folder = hadoop_path(spark, f"{root.rstrip('/')}/_published")
+    if not fs.exists(folder):
+        return []
+    return sorted(n for f in fs.listStatus(folder) if (n := f.getPath().getName()).endswith(".json"))
 
-    An existing output is first moved aside to `<root>/_replaced/<run_id>/<name>`, kept for the
-    operator's retention policy, so readers only ever see complete outputs at the target paths.
-    """
-    for name, src in staged.items():
-        dst = targets[name]
-        if exists(spark, dst):
-            rename(spark, dst, f"{root}/_replaced/{run_id}/{name}")
-        rename(spark, src, dst)
 
+def published(spark: SparkSession, root: str) -> dict[str, str]:
+    """Where each table or report last published under `root` is; empty if none ever was."""
+    root = root.rstrip("/")
+    names = _lists(spark, root)
+    if not names:
+        return {}
+    fs, path = hadoop_path(spark, f"{root}/_published/{names[-1]}")
+    stream = fs.open(path)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return {name: f"{root}/{place}" for name, place in json.loads(text).items()}
 
-def write_staged(df: DataFrame, path: str) -> int:
-    """Write `df` as Parquet to a new folder and return the number of rows written."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
 
+@contextmanager
+def publishing(spark: SparkSession, root: str, names: Iterable[str]) -> Iterator[str]:
+    """A new folder to write `names` to, each to a folder of its own.
 
-def new_run_id() -> str:
-    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:12]
+    Leaving the block without an error publishes them together; what else was published under `root`
+    stays as it is. After an error the new folder is removed and readers notice nothing. Results of
+    earlier runs stay on disk, unused, for the operator's retention policy.
+    """
+    root = root.rstrip("/")
+    before = _lists(spark, root)
+    version = f"{int(before[-1].split('-')[0]) + 1 if before else 1:09d}-{uuid.uuid4().hex[:12]}"
+    folder = f"{root}/versions/{version}"
+    try:
+        yield folder
+        old = {name: place.removeprefix(f"{root}/") for name, place in published(spark, root).items()}
+        text = json.dumps(old | {name: f"versions/{version}/{name}" for name in names}, indent=1)
+        # The list is complete before it gets the name that readers look for.
+        fs, draft = hadoop_path(spark, f"{root}/_published/.{version}")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        _, final = hadoop_path(spark, f"{root}/_published/{version}.json")
+        if not fs.rename(draft, final):
+            raise OSError(f"could not publish {final}")
+    except BaseException:
+        remove_own(spark, folder)
+        raise
+
+
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write `df` as Parquet to a new folder and return its number of rows, counted on the way."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return seen.get["rows"]

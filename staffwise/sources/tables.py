@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from staffwise.model import PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
+from staffwise.sources.storage import published
 
 # Where a table lives under a root folder; `{root}` and `{name}` are filled in.
 DEFAULT_LAYOUT = "{root}/{name}.parquet"
@@ -19,16 +20,21 @@ def table_path(root: str, name: str, layout: str = DEFAULT_LAYOUT) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, layout: str = DEFAULT_LAYOUT) -> DataFrame:
-    """Scan one table with its declared schema (never inferred)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name, layout))
+    """Scan one table with its declared schema (never inferred).
+
+    A table published under `root` by a write job takes the place of the one that `layout` names.
+    """
+    path = published(spark, root).get(name) or table_path(root, name, layout)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)
 class Tables:
     """The six tables as lazy DataFrames. Nothing is scanned until a report runs an action.
 
-    `deduplicated` marks tables already holding one row per id (see `unique_snapshot`), so reports
-    skip their own de-duplication shuffles.
+    `deduplicated` marks tables already holding one row per id (see `prepared`), so reports skip their
+    own de-duplication shuffles. `placed` may hold the placements with their application's job, ready
+    for the many reports that need them.
     """
 
     candidates: DataFrame
@@ -38,6 +44,7 @@ class Tables:
     offers: DataFrame
     placements: DataFrame
     deduplicated: bool = False
+    placed: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT) -> Tables:
@@ -57,20 +64,26 @@ class Tables:
         return self.applications.sparkSession
 
 
-def unique_snapshot(t: Tables, folder: str) -> Tables:
-    """Write every table with repeated deliveries dropped (one row per id) under `folder`, a new
-    folder in shared storage, and return the written tables marked `deduplicated`.
+# Columns that no report or check reads.
+UNREAD = ("location_city", "location_state")
+
 
-    Jobs that run many reports over the same tables pay one de-duplication shuffle per table here
-    instead of one per report, and the written copy cuts each report's lineage back to the raw scan.
+def prepared(t: Tables, folder: str) -> Tables:
+    """Write what a family of reports shares under `folder`, a new one in shared storage, and return it.
+
+    Each raw table is read once and written without repeated deliveries, and placements are joined to
+    their applications once. The reports then scan these copies instead of repeating that work.
     """
     spark = t.spark
-    for name, df in t.items():
-        df.dropDuplicates([PRIMARY_KEYS[name]]).write.parquet(f"{folder}/{name}")
-    return Tables(
-        **{name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in TABLE_NAMES},
-        deduplicated=True,
-    )
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    unique = {name: kept(df.drop(*UNREAD).dropDuplicates([PRIMARY_KEYS[name]]), name) for name, df in t.items()}
+    jobs = unique["applications"].select("application_id", "job_id")
+    placed = kept(unique["placements"].join(jobs, "application_id"), "placed")
+    return Tables(**unique, deduplicated=True, placed=placed)
 
 
 def reads_tables(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -5,10 +5,10 @@ new rows). Repeated deliveries are dropped by id with streaming de-duplication,
 streaming aggregation. No watermark is set on purpose: a row may arrive however late and must still
 count in its own group, so the de-duplication state keeps every id seen. That state is keyed and
 spread over the shuffle partitions, and the RocksDB state store (chosen for these queries only)
-keeps it on local disk rather than in executor memory. Progress (source offsets and state) lives in the checkpoint folder, so a stopped
-job restarts where it left off without losing or double-counting rows.
+keeps it on local disk rather than in executor memory. Progress (source offsets and state) lives in
+the checkpoint folder, so a stopped job restarts where it left off without losing or double-counting rows.
 
-Each micro-batch publishes the complete, updated counts table to `<output>/counts`.
+Each micro-batch publishes the complete, updated table `counts` under the output folder.
 """
 
 from __future__ import annotations
@@ -36,12 +36,16 @@ def stream_source(spark: SparkSession, path: str) -> str:
 
 
 def _publish_counts(output: str):
+    """Publish each batch's counts, keeping the one before for readers still at it and removing older
+    ones that this run wrote."""
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        run_id = f"batch-{batch_id}-{storage.new_run_id()}"
-        with storage.staging(spark, output, run_id) as stage:
-            batch.write.parquet(f"{stage}/counts")
-            storage.publish(spark, {"counts": f"{stage}/counts"}, {"counts": f"{output}/counts"}, run_id, output)
+        with storage.publishing(batch.sparkSession, output, ["counts"]) as folder:
+            batch.write.parquet(f"{folder}/counts")
+        written.append(folder)
+        if len(written) > 2:
+            storage.remove_own(batch.sparkSession, written.pop(0))
 
     return write
 
@@ -86,7 +90,7 @@ def run_counts_stream(
             else:
                 spark.conf.set(key, previous)
     query.awaitTermination()
-    return spark.read.parquet(f"{output}/counts")
+    return spark.read.parquet(storage.published(spark, output)["counts"])
 
 
 def funnel_counts_stream(

@@ -1,20 +1,13 @@
-"""The command-line runner writes a report and generated tables."""
+"""The command-line runner writes a report."""
 
 from __future__ import annotations
 
 import tempfile
 
 from staffwise.__main__ import main
-from staffwise.sources.tables import Tables
 
 
 def test_report_command_writes_parquet(spark, root):
     out = tempfile.mkdtemp(prefix="cli-test-") + "/funnel"
     main(["report", "funnel_counts", "--root", f"{root}/sf0.001", "--output", out])
     assert spark.read.parquet(out).count() > 0
-
-
-def test_generate_command_writes_six_tables(spark):
-    out = tempfile.mkdtemp(prefix="cli-test-")
-    main(["generate", "--output", out, "--candidates", "50", "--jobs", "10", "--applications", "100"])
-    assert Tables.read(spark, out).applications.count() == 100

@@ -1,16 +1,18 @@
-"""Reports over a de-duplicated snapshot equal the same reports over the raw tables."""
+"""Reports over prepared tables equal the same reports over the raw tables."""
 
 from __future__ import annotations
 
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from oracle import assert_same_rows, rows_of_spark
 from staffwise.model import PRIMARY_KEYS
 from staffwise.operators import quality
-from staffwise.plans.refresh import KPI_REPORTS, quality_check_summary
-from staffwise.sources.tables import Tables, unique_snapshot
+from staffwise.plans import refresh
+from staffwise.plans.refresh import KPI_REPORTS
+from staffwise.sources.tables import Tables, prepared
 
 ALL = {**KPI_REPORTS, **quality.CHECKS}
 
@@ -18,7 +20,7 @@ ALL = {**KPI_REPORTS, **quality.CHECKS}
 @pytest.fixture(scope="module")
 def pair(spark, root):
     raw = Tables.read(spark, f"{root}/odd")
-    return raw, unique_snapshot(raw, tempfile.mkdtemp(prefix="snapshot-test-") + "/snap")
+    return raw, prepared(raw, tempfile.mkdtemp(prefix="snapshot-test-") + "/snap")
 
 
 def test_snapshot_has_one_row_per_id(pair):
@@ -33,8 +35,16 @@ def test_report_on_snapshot_equals_raw(pair, name):
     assert_same_rows(rows_of_spark(ALL[name](snap)), rows_of_spark(ALL[name](raw)))
 
 
-def test_quality_summary_with_and_without_snapshot_agree(spark, root):
-    folder = f"{root}/odd"
-    a = quality_check_summary(spark, folder, output=tempfile.mkdtemp() + "/a", snapshot=True)
-    b = quality_check_summary(spark, folder, output=tempfile.mkdtemp() + "/b", snapshot=False)
-    assert_same_rows(rows_of_spark(a), rows_of_spark(b))
+@pytest.mark.parametrize("job", [refresh.refresh_kpi_reports, refresh.quality_check_summary])
+def test_each_raw_table_is_read_once_per_run(spark, root, job, monkeypatch):
+    files: list[list[str]] = []
+    writer = DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        files.append(self._df.inputFiles())
+        return writer(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    job(spark, f"{root}/odd", output=tempfile.mkdtemp(prefix="once-test-"))
+    read = [f for each in files for f in each if "/odd/" in f]
+    assert sorted(f.rsplit("/", 1)[1] for f in read) == sorted(f"{name}.parquet" for name in PRIMARY_KEYS)

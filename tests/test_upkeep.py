@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from unittest.mock import Mock
 
-from builders import application, candidate, job, placement, tables, ts
+import pytest
+from builders import application, candidate, interview, job, offer, placement, table, tables, ts
 from pyspark.sql import functions as F
 
-from staffwise.model import SCHEMAS, TABLE_NAMES
+from staffwise.model import DEFAULTS, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from staffwise.operators import constraints, upkeep
 from staffwise.sources import storage
 from staffwise.sources.tables import Tables, read_table
@@ -104,7 +106,6 @@ def test_validated_load_replaces_tables_when_clean(spark):
     assert upkeep.validated_load(spark, source, target).count() == 0
     loaded = Tables.read(spark, target)
     assert loaded.placements.count() == 1 and loaded.jobs.count() == 1
-    assert not os.path.exists(f"{target}/_staging")
     # A second load with a violation leaves the first load in place.
     bad = fresh()
     for name, df in clean.items():
@@ -123,24 +124,100 @@ def test_shared_root_comes_from_the_session(spark):
     assert storage.shared_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
 
 
-def test_rerun_into_the_same_output_leaves_one_copy_of_each_report(spark, root):
+def test_session_without_a_shared_folder_is_refused():
+    bare = Mock()
+    bare.conf.get.return_value = None
+    bare.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_root(bare)
+    bare.conf.set.assert_not_called()
+
+
+def sizes(spark, folder: str) -> dict[str, int]:
+    return {name: df.count() for name, df in Tables.read(spark, folder).items()}
+
+
+def test_a_failure_at_any_step_leaves_all_old_tables(spark, monkeypatch):
+    target = fresh()
+    old, new = tables(spark, jobs=[job(1)]), tables(spark, jobs=[job(1), job(2)], candidates=[candidate(1)])
+    upkeep.write_tables(old, target)
+    before = sizes(spark, target)
+    write = storage.write_counted
+    for step in range(len(TABLE_NAMES)):
+        done = []
+
+        def failing(df, path, step=step, done=done):
+            if len(done) == step:
+                raise OSError("disk full")
+            done.append(path)
+            return write(df, path)
+
+        monkeypatch.setattr(storage, "write_counted", failing)
+        with pytest.raises(OSError):
+            upkeep.write_tables(new, target)
+        assert sizes(spark, target) == before
+    monkeypatch.setattr(storage, "write_counted", write)
+    # The last step before readers switch over.
+    monkeypatch.setattr(storage.json, "dumps", Mock(side_effect=OSError("disk full")))
+    with pytest.raises(OSError):
+        upkeep.write_tables(new, target)
+    monkeypatch.undo()
+    assert sizes(spark, target) == before
+    assert len(os.listdir(f"{target}/versions")) == 1
+    upkeep.write_tables(new, target)
+    assert sizes(spark, target) == before | {"jobs": 2, "candidates": 1}
+
+
+def test_rerun_leaves_one_copy_of_each_report(spark, root):
     from staffwise.plans.refresh import KPI_REPORTS, refresh_kpi_reports
 
     out = fresh() + "/kpi"
     first = {r.report_name: r.row_count for r in refresh_kpi_reports(spark, f"{root}/sf0.001", output=out).collect()}
+    before = storage.published(spark, out)
     second = {r.report_name: r.row_count for r in refresh_kpi_reports(spark, f"{root}/sf0.001", output=out).collect()}
-    assert first == second and set(first) == set(KPI_REPORTS)
+    after = storage.published(spark, out)
+    assert first == second and set(first) == set(KPI_REPORTS) == set(after)
     for name, n in second.items():
-        assert spark.read.parquet(f"{out}/{name}").count() == n, name
-    assert os.path.isdir(f"{out}/_replaced")
-    assert not os.path.exists(f"{out}/_staging")
+        assert after[name] != before[name] and spark.read.parquet(after[name]).count() == n, name
 
 
-def test_republishing_moves_the_previous_table_aside(spark, root):
+def test_republishing_one_table_keeps_the_others(spark, root):
     target = fresh()
-    upkeep.reconcile_placement_status(spark, f"{root}/sf0.001", target)
-    again = upkeep.reconcile_placement_status(spark, f"{root}/sf0.001", target)
-    stored = read_table(spark, f"{root}/sf0.001", "placements").count()
-    assert again.count() == stored
-    replaced = os.listdir(f"{target}/_replaced")
-    assert len(replaced) == 1
+    upkeep.write_tables(tables(spark, jobs=[job(1)], placements=[placement(1, 1, end="2024-03-01")]), target)
+    fixed = upkeep.reconcile_placement_status(spark, target, target)
+    assert [r.status for r in fixed.collect()] == ["ended"]
+    assert sizes(spark, target)["jobs"] == 1
+
+
+ROWS = {
+    "candidates": candidate(7), "jobs": job(7), "applications": application(7),
+    "interviews": interview(7, 1), "offers": offer(7, 1), "placements": placement(7, 1),
+}
+
+
+@pytest.mark.parametrize("name", TABLE_NAMES)
+def test_append_to_each_table(spark, name):
+    folder = fresh() + f"/{name}"
+    table(spark, name, [ROWS[name]]).write.parquet(folder)
+    omitted = list(DEFAULTS[name])
+    batch = table(spark, name, [ROWS[name]] * 2).drop(*omitted)
+    order = [c for c in batch.columns if c != PRIMARY_KEYS[name]]
+    rows = upkeep.append_rows(spark, folder, name, batch, order, ts("2024-06-01 00:00")).collect()
+    assert sorted(r[PRIMARY_KEYS[name]] for r in rows) == [7, 8, 9]
+    for r in rows:
+        if r[PRIMARY_KEYS[name]] > 7:
+            assert all(r[c] == v for c, v in DEFAULTS[name].items() if v != "as_of")
+            assert all(r[c] is not None for c in omitted)
+    work = f"{storage.shared_root(spark).removeprefix('file:')}/staffwise/append_{name}"
+    assert not os.path.exists(work) or not os.listdir(work)
+
+
+def test_create_tables_keeps_or_replaces(spark):
+    folder = fresh()
+    upkeep.create_tables(spark, folder)
+    assert set(sizes(spark, folder).values()) == {0}
+    upkeep.write_tables(tables(spark, jobs=[job(1)]), folder)
+    upkeep.create_tables(spark, folder)
+    assert sizes(spark, folder)["jobs"] == 1
+    upkeep.create_tables(spark, folder, replace=True)
+    assert sizes(spark, folder)["jobs"] == 0
