@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, rows_of_spark
 from staffwise.operators import delivery, pipeline, quality, recruiting, sales, scorecards, upkeep
+from staffwise.sources.storage import published
 from staffwise.sources.tables import Tables
 
 
@@ -51,7 +52,7 @@ def test_create_tables_makes_empty_typed_tables_and_keeps_existing_ones(spark):
     upkeep.create_tables(spark, root)
     t = Tables.read(spark, root)
     assert all(df.count() == 0 for _, df in t.items())
-    spark.range(1).selectExpr("1L AS job_id").write.mode("append").parquet(f"{root}/jobs.parquet")
+    spark.range(1).selectExpr("1L AS job_id").write.mode("append").parquet(published(spark, root)["jobs"])
     upkeep.create_tables(spark, root)
     assert Tables.read(spark, root).jobs.count() == 1
 
