@@ -71,7 +71,7 @@ def jobs_of(t: Tables, *cols: str) -> DataFrame:
 
 
 def join_split_hot(rows: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """`rows.join(right, key, how)` for inner, left_semi and left_anti joins, safe against hot keys.
+    """`rows.join(right, key, how)` for inner, left, left_semi and left_anti joins, safe against hot keys.
 
     A key is hot when it has more rows than a shuffle partition's fair share, which at most as many keys
     can have as there are partitions. Hot keys are found from per-key counts (partial aggregation, so a

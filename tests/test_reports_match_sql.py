@@ -20,6 +20,9 @@ MODULES = [
     "staffwise.operators.constraints",
     "staffwise.operators.scorecards",
     "staffwise.operators.upkeep",
+    "staffwise.operators.journeys",
+    "staffwise.operators.retention",
+    "staffwise.operators.spellings",
     "staffwise.plans.refresh",
     "staffwise.streaming.live_counts",
 ]
