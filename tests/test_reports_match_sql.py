@@ -23,6 +23,7 @@ MODULES = [
     "staffwise.operators.journeys",
     "staffwise.operators.retention",
     "staffwise.operators.spellings",
+    "staffwise.operators.transfers",
     "staffwise.plans.refresh",
     "staffwise.streaming.live_counts",
 ]

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from staffwise.model import DEFAULTS, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from staffwise.operators import constraints, upkeep
+from staffwise.operators.sync import sync_store
+from staffwise.operators.transfers import rebuild_store
 from staffwise.sources import storage
 from staffwise.sources.tables import Tables, read_table
 
@@ -221,3 +223,23 @@ def test_create_tables_keeps_or_replaces(spark):
     assert sizes(spark, folder)["jobs"] == 1
     upkeep.create_tables(spark, folder, replace=True)
     assert sizes(spark, folder)["jobs"] == 0
+
+
+def test_sync_follows_the_export_and_keeps_old_versions(spark):
+    folder = fresh()
+    upkeep.write_tables(tables(spark, jobs=[job(1), job(2), job(3), job(3)]), folder)
+    newer = tables(spark, jobs=[job(1), job(2, status="filled", bill=None), job(4), job(4)])
+    changes = sync_store(spark, folder, newer).collect()
+    assert sorted(map(tuple, changes)) == [
+        ("jobs", 2, "updated", "status,bill_rate"), ("jobs", 3, "deleted", None), ("jobs", 4, "inserted", None)
+    ]
+    assert sync_store(spark, folder, newer).count() == 0
+    assert sorted(r.job_id for r in Tables.read(spark, folder).jobs.collect()) == [1, 2, 4]
+    old = spark.read.parquet(storage.published(spark, folder)["history_jobs"]).collect()
+    assert sorted((r.job_id, r.status, r.change) for r in old) == [(2, "open", "updated"), (3, "open", "deleted")]
+
+
+def test_rebuilt_store_breaks_no_constraint(spark, root):
+    target = fresh()
+    aside = rebuild_store(spark, f"{root}/odd", target).count()
+    assert aside and upkeep.validated_load(spark, target, fresh()).count() == 0
