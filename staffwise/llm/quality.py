@@ -41,9 +41,10 @@ def text_stats(batch: pa.RecordBatch, text: str = "text") -> dict[str, np.ndarra
     in_word = np.cumsum(in_word[:-1], dtype=np.int8).astype(bool)
 
     texts = np.arange(len(n_words))
-    breaks = np.flatnonzero(w.data == 10)
-    line_start = np.concatenate([w.text_start[:-1], breaks + 1])
-    line_text = np.concatenate([texts, np.searchsorted(w.text_start, breaks, "right") - 1])
+    # A break at a text's end begins no line: the next text begins there.
+    after_break = np.setdiff1d(np.flatnonzero(w.data == 10) + 1, w.text_start)
+    line_start = np.concatenate([w.text_start[:-1], after_break])
+    line_text = np.concatenate([texts, np.searchsorted(w.text_start, after_break, "right") - 1])
     order = np.argsort(line_start, kind="stable")
     line_start, line_text = line_start[order], line_text[order]
     line_stop = np.maximum(line_start, np.append(line_start[1:], len(w.data)))

@@ -4,6 +4,7 @@ import collections
 import re
 
 import numpy as np
+import pyarrow as pa
 from helpers_llm import ODD, documents, prose
 
 from staffwise.llm import quality
@@ -30,6 +31,13 @@ def test_counts_match_their_definition(spark):
     assert sorted(tuple(r[c] for c in names) for r in found) == sorted(counts(r[1]) for r in rows)
 
 
+def test_a_final_line_feed_leaves_the_next_text_its_first_line():
+    texts = ["a b\n", "x y\nx y", "\n", "", "x y\n\n", "x y\nx y\n", None, "x y"]
+    found = quality.text_stats(pa.record_batch({"text": pa.array(texts)}))
+    assert found["n_lines"].tolist() == [1, 2, 0, 0, 1, 2, 0, 1]
+    assert found["n_dup_lines"].tolist() == [counts(text)[3] for text in texts] == [0, 1, 0, 0, 0, 1, 0, 0]
+
+
 def test_clean_texts_stay_and_junk_goes(spark):
     # Shouted, symbol-ridden and short texts are made up as examples of junk.
     clean = [(i, f"Some plain words number {i} follow here. " + prose(60, i)) for i in range(60)]
