@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffwise.llm.frames import add_columns, read_documents
-from staffwise.llm.words import Words, mix, split_words
+from staffwise.llm.words import Words, mix, slices, split_words
 
 BUCKET_BITS = 20
-TRAINING_TEXTS = 2000
+TRAINING_TEXTS = 4000
 TRAINING_BYTES = 20_000
 FOLDS = 5
 STEMS = (4, 5)
@@ -50,6 +50,17 @@ def sentence_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return bucket, np.tile(np.cumsum(new) - 1, len(hashes)), text[new]
 
 
+def sliced_sentence_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`sentence_words` of many texts, found in slices so that work arrays stay small."""
+    parts, n_texts, n_sentences = [], 0, 0
+    for piece in slices(pa.record_batch({"text": texts})):
+        bucket, sentence, owner = sentence_words(piece.column("text"))
+        parts.append((bucket, sentence + n_sentences, owner + n_texts))
+        n_texts, n_sentences = n_texts + len(piece), n_sentences + len(owner)
+    bucket, sentence, owner = map(np.concatenate, zip(*parts))
+    return bucket, sentence, owner
+
+
 @dataclass
 class SentenceScorer:
     """Word weights and the score of a sentence without any of them, both on the logistic scale."""
@@ -107,10 +118,11 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 100, sparsity: float
     if len(set(toxic.tolist())) < 2:
         model.base = 30.0 if toxic.any() else -30.0
         return model
-    bucket, sentence, owner = sentence_words(texts)
+    bucket, sentence, owner = sliced_sentence_words(texts)
     needed = max(sparsity, 0.5 / min(toxic.sum(), (~toxic).sum()))
     for needed, rounds in ((needed, rounds), (0.0, 4 * rounds)):
-        known, word = np.unique(bucket, return_inverse=True)
+        is_known = np.bincount(bucket, minlength=1 << BUCKET_BITS) > 0
+        known, word = np.flatnonzero(is_known), (np.cumsum(is_known) - 1)[bucket]
         weights, model.base = ascend(word, sentence, owner, toxic, len(known), needed, rounds)
         picked = weights[word] != 0
         bucket, sentence = bucket[picked], sentence[picked]
@@ -126,12 +138,12 @@ def is_held_out(doc_id: str = "doc_id"):
 def fit(docs: DataFrame, labels: DataFrame) -> SentenceScorer:
     """Train on labelled documents outside the held-out fold.
 
-    At most TRAINING_TEXTS labels of each class are used, those of lowest hashed id, and of their texts
-    those of up to TRAINING_BYTES bytes, which bounds what the driver holds. Null labels are skipped.
+    At most TRAINING_TEXTS labels of each class are used, those of lowest hashed id among texts of up to
+    TRAINING_BYTES bytes, which bounds what the driver holds. Null labels are skipped.
     """
-    told = labels.where(~is_held_out()).select("doc_id", "toxic")
-    picked = [told.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS) for c in (0, 1)]
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= TRAINING_BYTES)
+    told = labels.where(~is_held_out()).select("doc_id", "toxic").join(texts.select("doc_id"), "doc_id", "left_semi")
+    picked = [told.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS) for c in (0, 1)]
     table = texts.join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "toxic").toArrow()
     texts = pa.concat_arrays(table.column("text").cast(pa.large_string()).chunks or [pa.array([], pa.large_string())])
     return train(texts, np.asarray(table.column("toxic")) == 1)

@@ -40,3 +40,13 @@ def test_labels_of_one_class_or_none(spark):
         model = toxicity.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
         assert all(r.score < 0.5 for r in toxicity.scored(docs, model).collect())
     assert toxicity.scored(documents(spark, []), model).count() == 0
+
+
+def test_texts_beyond_the_byte_limit_take_no_places(spark, monkeypatch):
+    taught = []
+    monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 20)
+    monkeypatch.setattr(toxicity, "TRAINING_BYTES", 100)
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: taught.append((texts.to_pylist(), toxic.tolist())))
+    docs = documents(spark, [(i, "short" if i % 4 < 2 else "long " * 50) for i in range(200)])
+    toxicity.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int"))
+    assert taught == [(["short"] * 40, taught[0][1])] and sum(taught[0][1]) == 20
