@@ -95,9 +95,8 @@ def proposed_spans(text: str, base: list[Span]) -> list[Span]:
 
     Long words are among them: what the labelers reject is as telling as what they accept.
     """
-    if not re.search("[0-9]", text):
-        return []
-    loose = [Span("phone", *m.span()) for m in LOCAL_PHONE.finditer(text)]
+    has_digit = re.search("[0-9]", text)
+    loose = [Span("phone", *m.span()) for m in LOCAL_PHONE.finditer(text)] if has_digit else []
     loose += (Span("secret", *m.span()) for m in SECRET.finditer(text))
     taken, found = sorted((s.start, s.end) for s in base), []
     for span in sorted(loose, key=lambda s: s.start):

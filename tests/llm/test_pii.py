@@ -49,6 +49,11 @@ SECRET = "token = a1b2c3d4e5f6a7b8c9d0"
 MAIL = "mail ann.lee@example.com now"
 
 
+def test_long_words_are_proposed_whether_or_not_the_text_has_a_digit():
+    key = "password ghp_QwhXkrTmzPvbNdjs"
+    assert pii.proposed_spans(key, []) == pii.proposed_spans(key + " 7", []) == [pii.Span("secret", 9, 29)]
+
+
 def test_spans_are_found_and_hidden(spark):
     plain = [(1000 + i, "an extraordinarilylongword and 12 others") for i in range(30)]
     rows = [*ODD, *((100 + i, MAIL) for i in range(20)), *((200 + i, SECRET) for i in range(20)), *plain]
