@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,10 @@ LONGEST_PIECE = 2000
 FIRST_WINDOW = 64
 KEPT_WORDS = 200_000
 
+# Marks that close a word are tokens apart from it and can be encoded apart, so that "word" and "word," share
+# what is known. The letters before them are Latin ones whose lower case is a single letter.
+CLOSING_MARKS = re.compile("(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ɏ])([.,;:!?]+)(?![^ ])")
+
 
 @dataclass
 class Pieces:
@@ -112,20 +117,30 @@ def encode_long(tokenizer: Tokenizer, text: str, longest: int = LONGEST_PIECE) -
 
 
 class Encoder:
-    """A tokenizer with the ids of words it has met, as little-endian 32-bit numbers."""
+    """A tokenizer with the ids of words it has met, as little-endian 32-bit numbers.
+
+    When KEPT_WORDS are known, they become the earlier ones and the earlier ones are forgotten; words in use
+    move over, so frequent words stay.
+    """
 
     def __init__(self, tokenizer_json: str):
+        # Spark has a task on every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Ids of each text, packed."""
-        split = [text.split(" ") for text in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known, new = {}, list({w for words in split for w in words})
+        split = [CLOSING_MARKS.sub(r" \1", text).split(" ") for text in texts]
+        needed = {w for words in split for w in words if w not in self.known}
+        if len(self.known) + len(needed) > KEPT_WORDS:
+            self.known, self.earlier = {}, self.known
+            needed = {w for words in split for w in words}
+        self.known |= {w: self.earlier[w] for w in needed if w in self.earlier}
+        new = [w for w in needed if w not in self.known]
         short = [w for w in new if len(w) <= LONGEST_PIECE]
         for word, found in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()

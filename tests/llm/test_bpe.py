@@ -33,6 +33,24 @@ def test_joined_halves_equal_the_whole(tokenizer, text, longest):
     assert bpe.encode_long(tokenizer, text, longest).ids.tolist() == whole
 
 
+SIGNS = st.sampled_from([*"aZ9éİǰΣ不ß .,!?;:'\n-_", "\u0301", "\u0338", "\u0958", "'s", "word,", "end. "])
+
+
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.lists(SIGNS, max_size=30).map("".join), max_size=5))
+def test_known_words_give_the_same_ids(definition, tokenizer, texts):
+    tool = bpe.encoder(definition)
+    whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tool.encode(texts)] == whole
+
+
+def test_few_kept_words_change_nothing(definition, tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_WORDS", 5)
+    tool = bpe.Encoder(definition)
+    for text in ["the cat, the dog", "the dog. a b c d", "e f the cat", "a b c d e f g h, the"]:
+        assert np.frombuffer(tool.encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_match_the_tokenizer(spark, definition, tokenizer):
     rows = [*ODD, (9, "Don't  STOP　now\n" + "abc" * 3000)]
     docs = documents(spark, rows, extra=True)
