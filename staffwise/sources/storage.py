@@ -17,7 +17,9 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from threading import Lock
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,30 +95,51 @@ def published(spark: SparkSession, root: str) -> dict[str, str]:
     return {name: f"{root}/{place}" for name, place in json.loads(text).items()}
 
 
+# Local file systems look for an existing name and rename in two steps, which threads must not mix.
+_renaming = Lock()
+
+
+def _publish(spark: SparkSession, root: str, new: dict[str, str]) -> None:
+    """Add a list of what is published under `root`, with `new` in place of former results of the same names.
+
+    Lists are numbered. If another run takes the next number first, its results are merged in and the one
+    after it is tried, so that runs which overlap lose nothing of each other's.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, draft = hadoop_path(spark, f"{root}/_published/.{uuid.uuid4().hex}")
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    refuse_existing = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    while True:
+        before = _lists(spark, root)
+        number = int(before[-1][:9]) + 1 if before else 1
+        old = {name: place.removeprefix(f"{root}/") for name, place in published(spark, root).items()}
+        # The list is complete before it gets the name that readers look for.
+        stream = fs.create(draft, True)
+        stream.write(bytearray(json.dumps(old | new, indent=1).encode()))
+        stream.close()
+        try:
+            with _renaming:
+                files.rename(draft, hadoop_path(spark, f"{root}/_published/{number:09d}.json")[1], refuse_existing)
+            return
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" not in str(error.java_exception):
+                raise
+
+
 @contextmanager
 def publishing(spark: SparkSession, root: str, names: Iterable[str]) -> Iterator[str]:
     """A new folder to write `names` to, each to a folder of its own.
 
-    Leaving the block without an error publishes them together; what else was published under `root`
-    stays as it is. After an error the new folder is removed and readers notice nothing. Results of
-    earlier runs stay on disk, unused, for the operator's retention policy.
+    Leaving the block without an error publishes them together; what else was published under `root`,
+    also meanwhile, stays as it is. After an error the new folder is removed and readers notice nothing.
+    Results of earlier runs stay on disk, unused, for the operator's retention policy.
     """
     root = root.rstrip("/")
-    before = _lists(spark, root)
-    version = f"{int(before[-1].split('-')[0]) + 1 if before else 1:09d}-{uuid.uuid4().hex[:12]}"
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
     folder = f"{root}/versions/{version}"
     try:
         yield folder
-        old = {name: place.removeprefix(f"{root}/") for name, place in published(spark, root).items()}
-        text = json.dumps(old | {name: f"versions/{version}/{name}" for name in names}, indent=1)
-        # The list is complete before it gets the name that readers look for.
-        fs, draft = hadoop_path(spark, f"{root}/_published/.{version}")
-        stream = fs.create(draft, False)
-        stream.write(bytearray(text.encode()))
-        stream.close()
-        _, final = hadoop_path(spark, f"{root}/_published/{version}.json")
-        if not fs.rename(draft, final):
-            raise OSError(f"could not publish {final}")
+        _publish(spark, root, {name: f"versions/{version}/{name}" for name in names})
     except BaseException:
         remove_own(spark, folder)
         raise

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +24,13 @@ def read_table(spark: SparkSession, root: str, name: str, layout: str = DEFAULT_
 
     A table published under `root` by a write job takes the place of the one that `layout` names.
     """
-    path = published(spark, root).get(name) or table_path(root, name, layout)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return read_tables(spark, root, [name], layout)[name]
+
+
+def read_tables(spark: SparkSession, root: str, names: Iterable[str] = TABLE_NAMES, layout: str = DEFAULT_LAYOUT) -> dict[str, DataFrame]:
+    """Scans of several tables, all as last published together."""
+    places = published(spark, root)
+    return {name: spark.read.schema(SCHEMAS[name]).parquet(places.get(name) or table_path(root, name, layout)) for name in names}
 
 
 @dataclass(frozen=True)
@@ -48,7 +53,7 @@ class Tables:
 
     @classmethod
     def read(cls, spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT) -> Tables:
-        return cls(**{name: read_table(spark, root, name, layout) for name in TABLE_NAMES})
+        return cls(**read_tables(spark, root, layout=layout))
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
