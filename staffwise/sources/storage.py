@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from threading import Lock
@@ -127,8 +127,8 @@ def _publish(spark: SparkSession, root: str, new: dict[str, str]) -> None:
 
 
 @contextmanager
-def publishing(spark: SparkSession, root: str, names: Iterable[str]) -> Iterator[str]:
-    """A new folder to write `names` to, each to a folder of its own.
+def publishing(spark: SparkSession, root: str, names: Iterable[str] | Callable[[str], Iterable[str]]) -> Iterator[str]:
+    """A new folder to write `names` to, each to a folder of its own; they may depend on the new folder.
 
     Leaving the block without an error publishes them together; what else was published under `root`,
     also meanwhile, stays as it is. After an error the new folder is removed and readers notice nothing.
@@ -139,7 +139,8 @@ def publishing(spark: SparkSession, root: str, names: Iterable[str]) -> Iterator
     folder = f"{root}/versions/{version}"
     try:
         yield folder
-        _publish(spark, root, {name: f"versions/{version}/{name}" for name in names})
+        written = names(folder) if callable(names) else names
+        _publish(spark, root, {name: f"versions/{version}/{name}" for name in written})
     except BaseException:
         remove_own(spark, folder)
         raise

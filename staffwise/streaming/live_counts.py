@@ -14,6 +14,7 @@ Each micro-batch publishes the complete, updated table `counts` under the output
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,22 @@ def stream_source(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _publish_counts(output: str):
-    """Publish each batch's counts, keeping the one before for readers still at it and removing older
-    ones that this run wrote."""
+def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of a table as they arrive at `source`."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_source(spark, source))
+
+
+def publish_each_batch(output: str, name: str, result: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Publish `result` of each batch as `name`, keeping the one before for readers still at it and removing
+    older ones that this run wrote."""
     written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with storage.publishing(batch.sparkSession, output, ["counts"]) as folder:
-            batch.write.parquet(f"{folder}/counts")
+        with storage.publishing(batch.sparkSession, output, [name]) as folder:
+            result(batch).write.parquet(f"{folder}/{name}")
         written.append(folder)
         if len(written) > 2:
             storage.remove_own(batch.sparkSession, written.pop(0))
@@ -50,31 +59,10 @@ def _publish_counts(output: str):
     return write
 
 
-def run_counts_stream(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    id_col: str,
-    group: list,
-    count_name: str,
-    output: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    state_store: str | None = ROCKSDB,
-) -> DataFrame:
-    """Consume everything available at `source` (restarting from `checkpoint` if it holds progress),
-    keep distinct-id counts per `group`, and return the published counts table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(stream_source(spark, source))
-    counts = rows.dropDuplicates([id_col]).groupBy(*group).agg(F.count("*").alias(count_name))
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_publish_counts(output))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
+def run_to_end(rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None], checkpoint: str, state_store: str | None = ROCKSDB) -> None:
+    """Consume everything available, restarting from `checkpoint` if it holds progress."""
+    spark = rows.sparkSession
+    writer = rows.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     # The state store provider is fixed when the query starts; the caller's setting is restored
     # right after, so other streaming queries in the session keep their own.
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -90,6 +78,25 @@ def run_counts_stream(
             else:
                 spark.conf.set(key, previous)
     query.awaitTermination()
+
+
+def run_counts_stream(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    id_col: str,
+    group: list,
+    count_name: str,
+    output: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    state_store: str | None = ROCKSDB,
+) -> DataFrame:
+    """Consume everything available at `source` (restarting from `checkpoint` if it holds progress),
+    keep distinct-id counts per `group`, and return the published counts table."""
+    rows = read_stream(spark, source, table, max_files_per_trigger)
+    counts = rows.dropDuplicates([id_col]).groupBy(*group).agg(F.count("*").alias(count_name))
+    run_to_end(counts, "complete", publish_each_batch(output, "counts", lambda batch: batch), checkpoint, state_store)
     return spark.read.parquet(storage.published(spark, output)["counts"])
 
 
