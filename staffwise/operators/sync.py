@@ -81,7 +81,8 @@ KEPT = (
 
 def totals_of(t: Tables) -> DataFrame:
     """client_name and KEPT for the jobs and placements in `t`; a sum of nothing is 0."""
-    jobs = t.jobs.groupBy("client_name").agg(F.countDistinct("job_id").alias("jobs_opened"))
+    t = t.with_table("jobs", t.jobs.dropDuplicates(["job_id"]))
+    jobs = t.jobs.groupBy("client_name").agg(F.count("*").alias("jobs_opened"))
     placements = placement_totals_per_client(t).select("client_name", *KEPT[1:])
     return added_up(jobs.unionByName(placements, allowMissingColumns=True))
 
@@ -101,7 +102,7 @@ def touched(t: Tables, changed: dict[str, DataFrame], side: str) -> Tables:
     others = t.placements.join(applications, "application_id", "left_semi")
     placements = own.unionByName(others.select(own.columns)).dropDuplicates(["placement_id"])
     of_placements = t.applications.join(placements.select("application_id"), "application_id", "left_semi")
-    return Tables(**dict(t.items()) | {"placements": placements, "applications": of_placements})
+    return Tables(**dict(t.items()) | {"jobs": t.jobs.dropDuplicates(["job_id"]), "placements": placements, "applications": of_placements})
 
 
 def client_report(totals: DataFrame) -> DataFrame:

@@ -21,11 +21,16 @@ MODULES = [
     "staffwise.operators.scorecards",
     "staffwise.operators.upkeep",
     "staffwise.operators.journeys",
+    "staffwise.operators.forecast",
+    "staffwise.operators.history",
+    "staffwise.operators.anomalies",
+    "staffwise.operators.cubes",
     "staffwise.operators.retention",
     "staffwise.operators.spellings",
     "staffwise.operators.transfers",
     "staffwise.plans.refresh",
     "staffwise.streaming.live_counts",
+    "staffwise.streaming.alerts",
 ]
 
 

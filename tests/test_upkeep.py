@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staffwise.model import DEFAULTS, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from staffwise.operators import constraints, upkeep
-from staffwise.operators.sync import sync_store
+from staffwise.operators.sync import row_history, sync_store
 from staffwise.operators.transfers import rebuild_store
 from staffwise.sources import storage
 from staffwise.sources.tables import Tables, read_table
@@ -235,8 +235,10 @@ def test_sync_follows_the_export_and_keeps_old_versions(spark):
     ]
     assert sync_store(spark, folder, newer).count() == 0
     assert sorted(r.job_id for r in Tables.read(spark, folder).jobs.collect()) == [1, 2, 4]
-    old = spark.read.parquet(storage.published(spark, folder)["history_jobs"]).collect()
-    assert sorted((r.job_id, r.status, r.change) for r in old) == [(2, "open", "updated"), (3, "open", "deleted")]
+    sync_store(spark, folder, newer.with_table("jobs", newer.jobs.where("job_id > 1")))
+    old = row_history(spark, folder, "jobs").collect()
+    assert sorted((r.job_id, r.status, r.change) for r in old) == [(1, "open", "deleted"), (2, "open", "updated"), (3, "open", "deleted")]
+    assert row_history(spark, fresh(), "jobs").count() == 0
 
 
 def test_rebuilt_store_breaks_no_constraint(spark, root):
