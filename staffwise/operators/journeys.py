@@ -41,13 +41,19 @@ def with_outcomes(applications: DataFrame, t: Tables) -> DataFrame:
     return applications.withColumns({c: F.coalesce(c, F.lit(0)) for c in COUNTS})
 
 
-def facts_per_application(t: Tables) -> DataFrame:
-    """One row per application with its candidate, its job and what followed, as far as stored."""
+def facts_per_application(t: Tables, work: str) -> DataFrame:
+    """One row per application with its candidate, its job and what followed, as far as stored.
+
+    Jobs and candidates can be hot and are joined in several branches, so the bare applications are written to
+    `work` before each of these joins. The outcomes are joined last and once.
+    """
     jobs = t.jobs.select("job_id", "client_name", "job_title", "job_type", F.col("status").alias("job_status"), F.col("created_at").alias("job_created_at"))
     candidates = unique_rows(t.candidates, "candidate_id", "source", "primary_skill", done=t.deduplicated)
-    rows = with_outcomes(applications_by_id(t, "candidate_id", "job_id", "applied_at", "stage"), t)
-    rows = join_split_hot(join_split_hot(rows, jobs, "job_id", "left"), candidates, "candidate_id", "left")
-    return rows.select(
+    rows = applications_by_id(t, "candidate_id", "job_id", "applied_at", "stage")
+    for parents, key in ((jobs, "job_id"), (candidates, "candidate_id")):
+        rows.write.parquet(f"{work}/before_{key}")
+        rows = join_split_hot(t.spark.read.schema(rows.schema).parquet(f"{work}/before_{key}"), parents, key, "left")
+    return with_outcomes(rows, t).select(
         "application_id", "candidate_id", "job_id", "applied_at", "stage", "source", "primary_skill",
         "client_name", "job_title", "job_type", "job_status", "job_created_at",
         *COUNTS, "first_interview_at", "first_offer_at", "first_start_date", "margin_sum",
@@ -58,10 +64,9 @@ def application_facts(spark: SparkSession, root: str, output: str | None = None)
     """Build the reporting table from the tables under `root`, publish it under `output` as
     `application_facts` and return it. `output` defaults to a new folder in shared storage."""
     out = output or storage.run_folder(spark, "application_facts")
-    facts = facts_per_application(Tables.read(spark, root))
-    with storage.publishing(spark, out, ["application_facts"]) as folder:
-        facts.write.parquet(f"{folder}/application_facts")
-    return spark.read.schema(facts.schema).parquet(storage.published(spark, out)["application_facts"])
+    with storage.work_folder(spark, "facts") as work, storage.publishing(spark, out, ["application_facts"]) as folder:
+        facts_per_application(Tables.read(spark, root), work).write.parquet(f"{folder}/application_facts")
+    return spark.read.parquet(storage.published(spark, out)["application_facts"])
 
 
 APPLICATION_FACTS_SQL = """

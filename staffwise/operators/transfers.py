@@ -31,20 +31,24 @@ def keeper(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataF
     return kept
 
 
-def judged(rows: DataFrame, name: str, sound: dict[str, DataFrame]) -> DataFrame:
+def judged(rows: DataFrame, name: str, sound: dict[str, DataFrame], kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """`rows` of a table, copies once, with the first `reason` against loading each, or null.
 
-    `sound` has the loadable rows of the tables that this one refers to.
+    `sound` has the loadable rows of the tables that this one refers to. `kept` writes what several branches
+    of a join with hot keys read.
     """
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED[name]])
     broken = reduce(lambda a, b: a | b, [F.coalesce(F.expr(rule), F.lit(False)) for _, rule in CHECK_RULES.get(name, [])], F.lit(False))
     rows = rows.dropDuplicates([PRIMARY_KEYS[name]]).withColumn("reason", F.when(missing, "null").when(broken, "check"))
     for fk in LINKS[name]:
         parents = sound[fk.parent].select(F.col(fk.parent_column).alias(fk.column), F.lit(True).alias("_found"))
-        rows = join_split_hot(rows, parents, fk.column, "left") if fk.hot_parents else rows.join(parents, fk.column, "left")
+        if fk.hot_parents:
+            rows = join_split_hot(kept(rows, f"{name}_before_{fk.column}"), parents, fk.column, "left")
+        else:
+            rows = rows.join(parents, fk.column, "left")
         rows = rows.withColumn("reason", F.coalesce("reason", F.when(F.col("_found").isNull(), "parent"))).drop("_found")
     if name == "applications":
-        pair = ["candidate_id", "job_id"]
+        rows, pair = kept(rows, "applications_linked"), ["candidate_id", "job_id"]
         first = rows.where("reason is null").groupBy(*pair).agg(F.min("application_id").alias("_first"))
         later = F.when(F.col("application_id") > F.col("_first"), "repeat")
         rows = rows.join(first, pair, "left").withColumn("reason", F.coalesce("reason", later)).drop("_first")
@@ -66,7 +70,7 @@ def rebuild_store(spark: SparkSession, root: str, target: str | None = None) ->
     with storage.work_folder(spark, "judged") as work, storage.publishing(spark, out, [*TABLE_NAMES, *aside.values()]) as folder:
         kept, sound = keeper(spark, work), {}
         for name in TABLE_NAMES:
-            rows = kept(judged(raw.get(name), name, sound), name)
+            rows = kept(judged(raw.get(name), name, sound, kept), name)
             sound[name] = rows.where("reason is null").drop("reason")
             sound[name].write.parquet(f"{folder}/{name}")
             rows.where("reason is not null").write.parquet(f"{folder}/{aside[name]}")
@@ -122,7 +126,10 @@ def append_linked_tables(
             rows = batch.get(name).dropDuplicates([key]).withColumn("_batch_id", F.col(key))
             for fk in LINKS[name]:
                 ids = renumbered[fk.parent].select(F.col("batch_id").alias(fk.column), F.col("new_id").alias(f"_{fk.column}"))
-                rows = join_split_hot(rows, ids, fk.column, "left") if fk.hot_parents else rows.join(ids, fk.column, "left")
+                if fk.hot_parents:
+                    rows = join_split_hot(kept(rows, f"{name}_before_{fk.column}"), ids, fk.column, "left")
+                else:
+                    rows = rows.join(ids, fk.column, "left")
             rows = kept(rows, f"{name}_linked")
             links = [fk.column for fk in LINKS[name]]
             linked = reduce(lambda a, b: a & b, [F.col(f"_{c}").isNotNull() for c in links], F.lit(True))

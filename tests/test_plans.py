@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from staffwise.operators import constraints, estimates, quality, sales, scorecards
+from staffwise.operators import anomalies, constraints, cubes, estimates, forecast, history, journeys, quality, sales, scorecards
 from staffwise.plans.refresh import KPI_REPORTS
+from staffwise.sources.tables import Tables
 
 REPORTS = {
     **KPI_REPORTS,
@@ -21,6 +22,12 @@ REPORTS = {
     "unique_violations": constraints.unique_violations,
     "check_violations": constraints.check_violations,
     "foreign_key_violations": constraints.foreign_key_violations,
+    "pipeline_forecast": forecast.pipeline_forecast,
+    "stage_as_of": history.stage_as_of,
+    "journey_paths": history.journey_paths,
+    "overlapping_placements": anomalies.overlapping_placements,
+    "rate_outliers": anomalies.rate_outliers,
+    "placement_cube": cubes.placement_cube,
     "approx_distinct_applicants_by_client": estimates.approx_distinct_applicants_by_client,
     "approx_median_fill_days_by_client": estimates.approx_median_fill_days_by_client,
 }
@@ -37,7 +44,6 @@ def test_plan_has_no_python_or_cartesian_steps(spark, root, name):
 
 def test_deduplication_and_join_share_one_shuffle_per_side(spark, root):
     from staffwise.plans.facts import placements_with_job
-    from staffwise.sources.tables import Tables
 
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
     before = {k: spark.conf.get(k) for k in keys}
@@ -51,3 +57,11 @@ def test_deduplication_and_join_share_one_shuffle_per_side(spark, root):
             spark.conf.set(k, v)
     assert "SortMergeJoin" in plan
     assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_application_facts_join_each_outcome_once(spark, root, tmp_path):
+    facts = journeys.facts_per_application(Tables.read(spark, f"{root}/sf0.001"), str(tmp_path))
+    plan = facts._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"{column}#") > 0 for column in ("scheduled_at", "offered_at", "start_date")] == [True] * 3
+    scans = [line for line in plan.splitlines() if "Relation [" in line]
+    assert sum("interview_id#" in line for line in scans) == sum("placement_id#" in line for line in scans) == 1
