@@ -8,8 +8,9 @@ similar documents agree on many. Every document is posted under its coordinate-v
    threshold has no near duplicate and drops out.
 2. Prefix and skip: to collide often enough, two documents must share one of their rarest pairs. Each
    document is posted under those alone, and the frequent ones, with their long lists, are skipped.
-3. Documents that meet in a list, directly or through others, form a group. Within a group all full
-   sets are compared, in blocks of bounded size, and exact similarity decides.
+3. Documents that meet in a list, directly or through others, form a group. Within a group, in blocks of
+   bounded size, the pairs that each two documents share are counted. Those that reach the match threshold
+   are retained, and exact similarity of their full sets decides.
 """
 
 from __future__ import annotations
@@ -108,8 +109,37 @@ def postings(sets: DataFrame) -> DataFrame:
     return rarest.select("id", F.explode("pairs.pair").alias("pair"))
 
 
-def linked(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set, the first set it is linked with, directly or through others."""
+def first_linked(links: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it reaches."""
+    np.fill_diagonal(links, True)
+    label = np.arange(len(links))
+    while True:
+        new = np.where(links, label[None, :], len(links)).min(axis=1)
+        if (new == label).all():
+            return label
+        label = new
+
+
+def retained(signatures: np.ndarray) -> np.ndarray:
+    """Which pairs of signatures agree on as many coordinates as the match threshold asks for."""
+    return (signatures[:, None, :] == signatures[None, :, :]).sum(axis=2) >= match_threshold()
+
+
+def linked(sets: list[np.ndarray], signatures: np.ndarray) -> np.ndarray:
+    """For each set, the first set it is linked with, directly or through others.
+
+    Sets are compared in full where retained pairs connect them.
+    """
+    near = first_linked(retained(signatures))
+    label = np.arange(len(sets))
+    for first in np.flatnonzero(np.bincount(near) > 1):
+        members = np.flatnonzero(near == first)
+        label[members] = members[similar_sets([sets[i] for i in members])]
+    return label
+
+
+def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
+    """`linked` by comparing all of `sets` in full."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     known, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -124,19 +154,13 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
         has[owner[low:high], place[low:high] - a] = 1
         common += has @ has.T
     similar = 100 * common >= SIMILAR_PERCENT * (sizes[:, None] + sizes[None, :] - common)
-    np.fill_diagonal(similar, True)
-    label = np.arange(len(sets))
-    while True:
-        new = np.where(similar, label[None, :], len(sets)).min(axis=1)
-        if (new == label).all():
-            return label
-        label = new
+    return first_linked(similar)
 
 
 def similar_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Exact links within groups: `a`, `b`, few enough to connect what is similar.
 
-    `groups` has `id`, `set_key`, `in_group`. A group beyond BLOCK_SETS sets is divided into blocks, and
+    `groups` has `id`, `set_key`, `signature`, `in_group`. A group beyond BLOCK_SETS sets is divided into blocks, and
     every two blocks are compared in a task of their own.
     """
     sized = groups.join(groups.groupBy("in_group").agg((F.count(F.lit(1)) / BLOCK_SETS + 1).cast("int").alias("blocks")), "in_group")
@@ -152,11 +176,13 @@ def similar_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     met = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = sets.where("shingles is not null").withColumn("mine", mine).withColumn("other", met)
-    tasks = tasks.select("in_group", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "id", "shingles")
+    low, high = F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high")
+    tasks = tasks.select("in_group", low, high, "id", "signature", "shingles")
 
     def compare(table: pa.Table) -> pa.Table:
         ids = np.asarray(table.column("id"))
-        first = linked([np.frombuffer(s, U64) for s in table.column("shingles").to_pylist()])
+        signatures = np.asarray(table.column("signature").combine_chunks().flatten()).reshape(-1, COORDINATES)
+        first = linked([np.frombuffer(s, U64) for s in table.column("shingles").to_pylist()], signatures)
         return pa.table({"a": ids, "b": ids[first]}).filter(pa.array(ids != ids[first]))
 
     return tasks.groupBy("in_group", "low", "high").applyInArrow(compare, "a long, b long")
@@ -179,7 +205,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = components(posted.join(hubs, "pair").select("a", F.col("id").alias("b")))
     members = met.select(F.col("node").alias("id"), F.col("component").alias("in_group"))
     members = members.unionByName(members.select(F.col("in_group").alias("id"), "in_group").distinct())
-    found = components(similar_links(docs, members.join(sets.select("id", "set_key"), "id")))
+    found = components(similar_links(docs, members.join(sets.select("id", "set_key", "signature"), "id")))
 
     of_set = sets.select("set_key", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
     of_set = of_set.select("set_key", F.coalesce("component", "id").alias("component_id"))

@@ -64,12 +64,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The `k` rows of highest inner product for every query row: query_id, rank, vec_id, score.
 
     `vectors` has `id` (long) and `vector` (array of long); `is_query` picks the queries by `id`.
-    Every row but those with the query's own id is a candidate, equal scores go to the smaller id, and
-    fewer candidates give fewer rows. Rows with a null id, vector or component take no part; vectors
-    shorter than the longest count as filled up with zeros.
+    Every id but the query's own is a candidate, equal scores go to the smaller id, and fewer candidates
+    give fewer rows. Rows with a null id, vector or component take no part; vectors shorter than the longest
+    count as filled up with zeros. Rows that share an id count as one, with the smallest of their vectors.
     """
     sound = F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
-    vectors = vectors.where(sound).select("id", "vector")
+    vectors = vectors.where(sound).groupBy("id").agg(F.min("vector").alias("vector"))
     size = vectors.agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(is_query).alias("queries"), F.max(F.size("vector")).alias("width")
     ).first()

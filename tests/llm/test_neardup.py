@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import pyarrow as pa
 from helpers_llm import ODD, documents, prose
 
 from staffwise.llm import neardup
@@ -45,6 +46,19 @@ def test_components_match_comparing_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_planted_copies_agree_on_enough_coordinates():
+    rng = random.Random(8)
+    least = neardup.match_threshold()
+    for i in range(100):
+        text = prose(300, i)
+        # 15 of 300 changed words leave a similarity of about 0.6 to 0.8.
+        a, b = neardup.shingle_sets(pa.array([text, edited(text, 15, rng)]))
+        both = neardup.np.stack([neardup.signature(a), neardup.signature(b)])
+        similarity = len(set(a.tolist()) & set(b.tolist())) / len(set(a.tolist()) | set(b.tolist()))
+        assert neardup.retained(both)[0, 1] == ((both[0] == both[1]).sum() >= least)
+        assert neardup.retained(both)[0, 1] or similarity < 0.75
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, [*ODD, (9, prose(120).upper())], extra=True)
     kept = neardup.without_duplicates(docs)
