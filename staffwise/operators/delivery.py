@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 
 from staffwise.functions import sql_text as sql
 from staffwise.functions.measures import as_double, count_where, days_between, mean_of, ratio, week_start
-from staffwise.operators.pipeline import margin_means, placements_by_status, weekly_placement_trend
+from staffwise.operators.pipeline import margin_means, weekly_placement_trend
 from staffwise.plans.facts import jobs_of, unique_rows
 from staffwise.plans.rollups import has_ended, is_active, placement_totals_per_client, placement_totals_per_job
 from staffwise.sources.tables import Tables, reads_tables
 
-# Placements by status and weekly starts are delivery reports too; they live with the pipeline.
-DELIVERY_FROM_PIPELINE = (placements_by_status, weekly_placement_trend)
-
 
 def _placements(t: Tables, *cols: str) -> DataFrame:
     return unique_rows(t.placements, "placement_id", *cols, done=t.deduplicated)

@@ -124,34 +124,56 @@ FROM f WHERE day IS NOT NULL GROUP BY 1
 """
 
 
+# How many places of a title one row stands for before they are looked up.
+PLACES_PER_BLOCK = 1000
+
+
+def with_places(known: DataFrame) -> DataFrame:
+    """`known` with each candidate's `place` within the title, the best first.
+
+    Rows are numbered within the hour of their last passed interview, and the sizes of all better hours
+    are added, so a title that most people are known for is still ranked by many tasks.
+    """
+    hour = F.coalesce(F.floor(F.unix_timestamp("last_passed_at") / 3600), F.lit(-(1 << 40)))
+    slot = ["job_title", "passed_interviews", "hour"]
+    known = known.withColumn("hour", hour)
+    better = Window.partitionBy("job_title").orderBy(F.desc("passed_interviews"), F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = known.groupBy(*slot).agg(F.count("*").alias("size"))
+    before = sizes.select(*slot, F.coalesce(F.sum("size").over(better), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy(*slot).orderBy(F.desc("last_passed_at"), "candidate_id"))
+    return known.join(before, slot).withColumn("place", F.col("before") + within).drop("hour", "before")
+
+
 @reads_tables
 def rediscover_candidates(t: Tables, k: int = 20) -> DataFrame:
     """For each open job, the best `k` known candidates who passed interviews for its title, never
     applied to it and are on no active placement.
 
     Candidates are ranked once per title. A job then looks up only its first k ranks, and one more for
-    every ranked candidate who applied to it, instead of meeting everyone known for the title.
+    every ranked candidate who applied to it, instead of meeting everyone known for the title. Who is
+    known for what is written to the checkpoint folder once, since ranking and looking up both read it.
     """
     applications = applications_by_id(t, "candidate_id", "job_id")
     passed = t.interviews.where(F.col("result") == "pass")
     passed = unique_rows(passed, "application_id", "interview_id", "scheduled_at", ident="interview_id", done=t.deduplicated)
     per_application = passed.groupBy("application_id").agg(F.count("*").alias("n"), F.max("scheduled_at").alias("last"))
     per_job = per_application.join(applications, "application_id").groupBy("job_id", "candidate_id")
-    titles = t.jobs.select("job_id", "job_title")
-    known = per_job.agg(F.sum("n").alias("n"), F.max("last").alias("last")).join(titles, "job_id").groupBy("job_title", "candidate_id")
-    known = known.agg(F.sum("n").alias("passed_interviews"), F.max("last").alias("last_passed_at"))
+    titles = t.jobs.where(F.col("job_title").isNotNull()).select("job_id", "job_title")
+    known = per_job.agg(F.sum("n").alias("n"), F.max("last").alias("last")).join(titles, "job_id")
+    known = known.groupBy("job_title", "candidate_id").agg(F.sum("n").alias("passed_interviews"), F.max("last").alias("last_passed_at"))
     busy = placements_by_application(t, "status").where(F.col("status") == "active").join(applications, "application_id")
     known = known.join(t.candidates.select("candidate_id"), "candidate_id", "left_semi").join(busy.select("candidate_id"), "candidate_id", "left_anti")
-    best_first = [F.desc("passed_interviews"), F.desc("last_passed_at"), F.asc("candidate_id")]
-    ranked = known.withColumn("place", F.row_number().over(Window.partitionBy("job_title").orderBy(*best_first)))
+    known = known.checkpoint()
 
     jobs = t.jobs.where((F.col("status") == "open") & F.col("job_title").isNotNull()).select("job_id", "job_title")
     applied = applications.select("job_id", "candidate_id").distinct()
-    met = applied.join(jobs, "job_id").join(ranked.select("job_title", "candidate_id"), ["job_title", "candidate_id"])
-    skipped = met.groupBy("job_id").agg(F.count("*").alias("skipped"))
-    places = F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("skipped", F.lit(0)).cast("int"))).alias("place")
-    looked_up = jobs.join(skipped, "job_id", "left").select("job_id", "job_title", places).join(ranked, ["job_title", "place"])
-    free = looked_up.join(applied, ["job_id", "candidate_id"], "left_anti")
+    met = applied.join(jobs, "job_id").join(known.select("job_title", "candidate_id"), ["job_title", "candidate_id"])
+    last = F.lit(k) + F.coalesce("skipped", F.lit(0))
+    wanted = jobs.join(met.groupBy("job_id").agg(F.count("*").alias("skipped")), "job_id", "left").withColumn("last", last)
+    blocks = wanted.withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), "last", F.lit(PLACES_PER_BLOCK).cast("long"))))
+    places = F.sequence("first", F.least("last", F.col("first") + PLACES_PER_BLOCK - 1))
+    looked_up = blocks.repartition("job_id", "first").select("job_id", "job_title", F.explode(places).alias("place"))
+    free = looked_up.join(with_places(known), ["job_title", "place"]).join(applied, ["job_id", "candidate_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("job_id").orderBy("place"))
     return free.withColumn("rank", rank).where(F.col("rank") <= k).select("job_id", "rank", "candidate_id", "passed_interviews", "last_passed_at")
 
