@@ -3,13 +3,15 @@
 Strict patterns with checks (address parts, Luhn digits, lengths) find spans that always count. Looser
 patterns propose more, such as phone numbers without a country code or access tokens. Labelers that
 read a span's shape, its prefix or ending, and the words before it vote on every span; expectation-
-maximisation weighs the labelers against each other, and a classifier trained on the outcome decides
-which of the proposed spans are added.
+maximisation weighs the labelers against each other. A classifier of traits of the span and of what
+stands before it is trained on the outcome and decides which of the proposed spans are added, also
+where no labeler had an opinion.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -42,7 +44,10 @@ DOMAIN_ENDINGS = frozenset("com org net edu gov info io de fr es it nl uk eu".sp
 # How access keys of common services begin.
 KEY_BEGINNINGS = ("AKIA", "ASIA", "ghp_", "gho_", "sk_live_", "sk_test_", "AIza", "eyJ")
 LAST_WORD = re.compile(r"([A-Za-z]+)[^A-Za-z]*\Z")
+CHANGE = re.compile("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")
 LABELERS = ("shape", "gazetteer", "context")
+# What the classifier sees of a span, each with the number of values it can take.
+TRAITS = {"kind": len(KINDS), "length": 10, "digits": 5, "changes": 8, "cases": 4, "sign": 3, "word": 65}
 
 
 class Span(NamedTuple):
@@ -107,6 +112,11 @@ def proposed_spans(text: str, base: list[Span]) -> list[Span]:
     return found
 
 
+def word_before(text: str, span: Span) -> str:
+    word = LAST_WORD.search(text, max(0, span.start - 30), span.start)
+    return word[1].lower() if word else ""
+
+
 def votes(text: str, span: Span) -> tuple[int, ...]:
     """The labelers' votes on one span, in the order of LABELERS: -1 no, 0 abstain, 1 yes."""
     said = text[span.start : span.end]
@@ -126,25 +136,38 @@ def votes(text: str, span: Span) -> tuple[int, ...]:
         listed = 1 if said.startswith(KEY_BEGINNINGS) else 0
     else:
         listed = 0
-    word = LAST_WORD.search(text, max(0, span.start - 30), span.start)
-    cue = word[1].lower() if word else ""
+    cue = word_before(text, span)
     return (shape, listed, 1 if cue in CUES else -1 if cue in OTHER_CUES else 0)
 
 
-def features(pattern: np.ndarray) -> np.ndarray:
-    """Classifier inputs for rows of (kind, votes...): a constant, the kind, and each yes and no vote."""
-    kinds = pattern[:, :1] == np.arange(len(KINDS))
-    return np.hstack([np.ones((len(pattern), 1)), kinds, pattern[:, 1:] == 1, pattern[:, 1:] == -1]).astype(float)
+def traits(text: str, span: Span) -> tuple[int, ...]:
+    """The span's values of TRAITS: length in steps of four characters, quarters of it that are digits,
+    changes between digits and letters, letter cases, a colon or equals sign before it, and the group
+    that the word before it falls into by hash (0: none)."""
+    said = text[span.start : span.end]
+    cases = (said != said.lower()) + 2 * (said != said.upper())
+    sign = {":": 1, "=": 2}.get(text[max(0, span.start - 3) : span.start].rstrip()[-1:], 0)
+    word = word_before(text, span)
+    group = 1 + zlib.crc32(word.encode()) % (TRAITS["word"] - 1) if word else 0
+    digits = 4 * len(digits_of(said)) // len(said)
+    return (KINDS.index(span.kind), min(len(said) // 4, 9), digits, min(len(CHANGE.findall(said)), 7), cases, sign, group)
+
 
+def classified(rows: np.ndarray, target: np.ndarray, counts: np.ndarray, rounds: int = 1000) -> np.ndarray:
+    """Chance of personal data for `rows` of traits, by a logistic classifier trained on their soft targets.
 
-def train_classifier(pattern: np.ndarray, target: np.ndarray, counts: np.ndarray, rounds: int = 500) -> np.ndarray:
-    """Weights of a logistic classifier for soft targets, by gradient ascent with a small penalty."""
-    x, share = features(pattern), counts / counts.sum()
-    weights = np.zeros(x.shape[1])
+    Every kind has weights of its own and counts alike, however rare it is. Rows with a count of 0 teach
+    nothing. Training is gradient ascent with a small penalty.
+    """
+    sizes = np.array(list(TRAITS.values()))
+    places = rows + np.cumsum(sizes) - sizes + rows[:, :1] * sizes.sum()
+    share = counts / np.maximum(np.bincount(rows[:, 0], counts), 1)[rows[:, 0]]
+    weights = np.zeros(len(KINDS) * sizes.sum())
     for _ in range(rounds):
-        chance = 1 / (1 + np.exp(-x @ weights))
-        weights += 2 * (x.T @ (share * (target - chance)) - 1e-4 * weights)
-    return weights
+        chance = 1 / (1 + np.exp(-weights[places].sum(axis=1)))
+        slope = np.repeat(share * (target - chance), len(sizes))
+        weights += np.bincount(places.ravel(), slope, len(weights)) - 1e-4 * weights
+    return 1 / (1 + np.exp(-weights[places].sum(axis=1)))
 
 
 # Expected votes no, abstain and yes on a span that is not personal data, and on one that is.
@@ -153,38 +176,42 @@ PII_SHARE = 0.3
 
 
 def fit(docs: DataFrame, text: str = "text") -> frozenset[tuple[int, ...]]:
-    """Learn from all of `docs` which patterns of kind and votes mark a proposed span as personal data.
+    """Learn from all of `docs` which traits mark a proposed span as personal data.
 
-    The patterns are few whatever the number of texts; only their counts reach the driver.
+    Only the counts of different votes and traits reach the driver. Their number is bounded by the values
+    they can take, whatever the number of texts.
     """
+    names = [*LABELERS, *TRAITS]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = [
-                (KINDS.index(span.kind), *votes(value, span))
+                votes(value, span) + traits(value, span)
                 for value in batch.column(0).to_pylist()
                 if value
                 for base in [base_spans(value)]
                 for span in base + proposed_spans(value, base)
             ]
-            columns = list(zip(*seen)) or [()] * (1 + len(LABELERS))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in columns], ["kind", *LABELERS])
+            columns = list(zip(*seen)) or [()] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in columns], names)
 
-    names = ["kind", *LABELERS]
     counted = docs.select(text).mapInArrow(run, ", ".join(f"{c} int" for c in names)).groupBy(*names).count().collect()
     if not counted:
         return frozenset()
-    pattern = np.array([[r[c] for c in names] for r in counted])
-    counts = np.array([r["count"] for r in counted], float)
-    target = posterior(pattern[:, 1:], counts, BELIEF, PII_SHARE, abstaining_tells=False, firmness=0.5)
-    chance = 1 / (1 + np.exp(-features(pattern) @ train_classifier(pattern, target, counts)))
-    return frozenset(tuple(map(int, p)) for p, c in zip(pattern, chance) if c >= 0.5)
+    rows = np.array([tuple(r)[:-1] for r in sorted(counted)])
+    counts = np.array([r["count"] for r in sorted(counted)], float)
+    voted, at = np.unique(rows[:, : len(LABELERS)], axis=0, return_inverse=True)
+    target = posterior(voted, np.bincount(at, counts), BELIEF, PII_SHARE, abstaining_tells=False, firmness=0.5)[at]
+    # Where all labelers abstain, the target is a mere guess.
+    counts[~rows[:, : len(LABELERS)].any(axis=1)] = 0
+    seen = rows[:, len(LABELERS) :]
+    return frozenset(tuple(map(int, r)) for r, chance in zip(seen, classified(seen, target, counts)) if chance > 0.5)
 
 
 def all_spans(text: str, accepted: frozenset[tuple[int, ...]]) -> tuple[list[Span], list[Span]]:
     """Base spans, and base and accepted proposed spans together; both by kind and place."""
     base = base_spans(text)
-    added = [s for s in proposed_spans(text, base) if (KINDS.index(s.kind), *votes(text, s)) in accepted]
+    added = [s for s in proposed_spans(text, base) if traits(text, s) in accepted]
     return base, sorted(base + added, key=lambda s: (KINDS.index(s.kind), s.start))
 
 

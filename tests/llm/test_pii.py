@@ -67,3 +67,16 @@ def test_spans_are_found_and_hidden(spark):
     texts = {r.doc_id: r.text for r in hidden.collect()}
     assert texts[100] == "mail <email> now" and texts[200] == "token = <secret>" and texts[1] is None
     assert pii.detected(documents(spark, [])).count() == 0
+
+
+def test_keys_that_no_labeler_accepts_are_found_by_their_traits(spark):
+    """The odd keys, made up for the test, follow words that no labeler knows and mix digits and letters too little."""
+    known = [(i, f"token = {i:02d}a1b2c3d4e5f6a7b8") for i in range(40)]
+    words = [(100 + i, "an extraordinarilylongword = unbelievablylongwords") for i in range(40)]
+    odd = [(200 + i, f"{word} = 12345abcd6789efgh0") for i, word in enumerate(["entry", "Kennwort", "clave", "jeton"])]
+    for _, text in odd:
+        (span,) = pii.proposed_spans(text, [])
+        assert max(pii.votes(text, span)) == 0
+    found = {r.doc_id: r.spans for r in pii.detected(documents(spark, [*known, *words, *odd])).collect()}
+    assert all(found[i] == f"secret:{text.index('=') + 2}:{len(text)}" for i, text in known + odd)
+    assert all(found[i] == "" for i, _ in words)
