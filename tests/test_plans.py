@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from staffwise.operators import anomalies, constraints, cubes, estimates, forecast, history, journeys, quality, sales, scorecards
 from staffwise.plans.refresh import KPI_REPORTS
@@ -59,6 +60,14 @@ def test_deduplication_and_join_share_one_shuffle_per_side(spark, root):
     assert plan.count("Exchange hashpartitioning") == 2, plan
 
 
+def test_narrow_rows_stay_in_all_shuffle_partitions(spark):
+    from staffwise.plans.facts import unique_rows
+
+    rows = unique_rows(spark.range(1000).withColumnRenamed("id", "application_id"), "application_id")
+    used = rows.select(F.spark_partition_id().alias("partition")).distinct().count()
+    assert used == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_application_facts_join_each_outcome_once(spark, root, tmp_path):
     facts = journeys.facts_per_application(Tables.read(spark, f"{root}/sf0.001"), str(tmp_path))
     plan = facts._jdf.queryExecution().optimizedPlan().toString()
