@@ -31,6 +31,15 @@ def keeper(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataF
     return kept
 
 
+def in_order(rows: DataFrame, key: str) -> DataFrame:
+    """`rows` by ascending `key`, copies once, with each row's place as `_at`.
+
+    Once written, `_at` stands for a row, so that only keys pass through the joins that follow.
+    """
+    once = rows.repartitionByRange(key).dropDuplicates([key]).sortWithinPartitions(key)
+    return once.withColumn("_at", F.monotonically_increasing_id())
+
+
 def judged(rows: DataFrame, name: str, sound: dict[str, DataFrame], kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """`rows` of a table, copies once, with the first `reason` against loading each, or null.
 
@@ -122,27 +131,25 @@ def append_linked_tables(
     with storage.work_folder(spark, "appended") as work, storage.publishing(spark, out, names) as folder:
         kept, renumbered = keeper(spark, work), {}
         for name in TABLE_NAMES:
-            key = PRIMARY_KEYS[name]
-            rows = batch.get(name).dropDuplicates([key]).withColumn("_batch_id", F.col(key))
+            key, links = PRIMARY_KEYS[name], [fk.column for fk in LINKS[name]]
+            rows = kept(in_order(batch.get(name), key), f"{name}_once")
+            keys = rows.select("_at", F.col(key).alias("batch_id"), *links)
             for fk in LINKS[name]:
                 ids = renumbered[fk.parent].select(F.col("batch_id").alias(fk.column), F.col("new_id").alias(f"_{fk.column}"))
-                if fk.hot_parents:
-                    rows = join_split_hot(kept(rows, f"{name}_before_{fk.column}"), ids, fk.column, "left")
-                else:
-                    rows = rows.join(ids, fk.column, "left")
-            rows = kept(rows, f"{name}_linked")
-            links = [fk.column for fk in LINKS[name]]
+                keys = join_split_hot(keys, ids, fk.column, "left") if fk.hot_parents else keys.join(ids, fk.column, "left")
+                keys = kept(keys.drop(fk.column), f"{name}_after_{fk.column}")
             linked = reduce(lambda a, b: a & b, [F.col(f"_{c}").isNotNull() for c in links], F.lit(True))
-            rows.where(~linked).select(batch.get(name).columns).write.parquet(f"{folder}/out_{name}")
-            new = rows.where(linked).withColumns({c: F.col(f"_{c}") for c in links}).drop(key, *(f"_{c}" for c in links))
+            # Few rows stay out, and written by themselves they are known to be few enough to send to the others.
+            unlinked = kept(keys.where(~linked).select("_at"), f"{name}_unlinked")
+            rows.join(unlinked, "_at", "left_semi").select(batch.get(name).columns).write.parquet(f"{folder}/out_{name}")
+            new = keys.where(linked).select("_at", "batch_id", *(F.col(f"_{c}").alias(c) for c in links))
             top = stored.get(name).agg(F.max(key)).first()[0] or 0
-            new = kept(assign_ids(new, key, ["_batch_id"], top + 1, f"{work}/{name}_sorted"), f"{name}_new")
-            after = conform(stored.get(name), name).unionByName(apply_defaults(new.drop("_batch_id"), name, as_of))
+            new = assign_ids(new, "new_id", ["_at"], top + 1, f"{work}/{name}_sorted")
+            added = rows.drop(key, *links).join(new.select("_at", F.col("new_id").alias(key), *links), "_at").drop("_at")
+            after = conform(stored.get(name), name).unionByName(apply_defaults(added, name, as_of))
             after.write.parquet(f"{folder}/{name}")
             new_references = [(F.col(c) if c in links else F.lit(None).cast("long")).alias(c) for c in REFERENCES]
-            renumbered[name] = new.select(
-                F.lit(name).alias("table_name"), F.col("_batch_id").alias("batch_id"), F.col(key).alias("new_id"), *new_references
-            )
+            renumbered[name] = new.select(F.lit(name).alias("table_name"), "batch_id", "new_id", *new_references)
         reduce(DataFrame.unionByName, renumbered.values()).write.parquet(f"{folder}/added")
     return spark.read.parquet(storage.published(spark, out)["added"])
 

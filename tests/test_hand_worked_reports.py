@@ -222,6 +222,21 @@ def test_append_linked_tables(spark, tmp_path):
     assert {name: df.count() for name, df in after.items()} == dict(candidates=3, jobs=2, applications=3, interviews=2, offers=1, placements=0)
 
 
+@pytest.mark.parametrize("move", [transfers.append_linked_tables])
+def test_only_keys_pass_through_the_linking_joins(spark, tmp_path, monkeypatch, move):
+    written, keeper = [], transfers.keeper
+
+    def noting(*args):
+        kept = keeper(*args)
+        return lambda df, name: written.append((name, df.columns)) or kept(df, name)
+
+    monkeypatch.setattr(transfers, "keeper", noting)
+    t = tables(spark, candidates=[candidate(1)], jobs=[job(7)], applications=[application(10, 7, 1), application(11, 7, 5)])
+    move(spark, stored(t, tmp_path / "stored"), target=str(tmp_path / "after"))
+    whole = [name for name, columns in written if name.startswith("applications_") and "rejection_reason" in columns]
+    assert whole == ["applications_once"]
+
+
 def test_quality_check_summary(spark, tmp_path):
     """One placement pays more than it bills, and two applications name missing candidates; all else is in order."""
     t = tables(
