@@ -43,25 +43,29 @@ def in_order(rows: DataFrame, key: str) -> DataFrame:
 def judged(rows: DataFrame, name: str, sound: dict[str, DataFrame], kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """`rows` of a table, copies once, with the first `reason` against loading each, or null.
 
-    `sound` has the loadable rows of the tables that this one refers to. `kept` writes what several branches
-    of a join with hot keys read.
+    `sound` has the loadable rows of the tables that this one refers to. `kept` writes the rows once, and then
+    only keys and reasons, since several later steps read them.
     """
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED[name]])
     broken = reduce(lambda a, b: a | b, [F.coalesce(F.expr(rule), F.lit(False)) for _, rule in CHECK_RULES.get(name, [])], F.lit(False))
-    rows = rows.dropDuplicates([PRIMARY_KEYS[name]]).withColumn("reason", F.when(missing, "null").when(broken, "check"))
+    key, links = PRIMARY_KEYS[name], [fk.column for fk in LINKS[name]]
+    rows = kept(in_order(rows, key).withColumn("reason", F.when(missing, "null").when(broken, "check")), f"{name}_once")
+    if not links:
+        return rows.drop("_at")
+    keys = rows.select("_at", key, *links, "reason")
     for fk in LINKS[name]:
         parents = sound[fk.parent].select(F.col(fk.parent_column).alias(fk.column), F.lit(True).alias("_found"))
+        keys = join_split_hot(keys, parents, fk.column, "left") if fk.hot_parents else keys.join(parents, fk.column, "left")
+        keys = keys.withColumn("reason", F.coalesce("reason", F.when(F.col("_found").isNull(), "parent"))).drop("_found")
         if fk.hot_parents:
-            rows = join_split_hot(kept(rows, f"{name}_before_{fk.column}"), parents, fk.column, "left")
-        else:
-            rows = rows.join(parents, fk.column, "left")
-        rows = rows.withColumn("reason", F.coalesce("reason", F.when(F.col("_found").isNull(), "parent"))).drop("_found")
+            keys = kept(keys, f"{name}_after_{fk.column}")
     if name == "applications":
-        rows, pair = kept(rows, "applications_linked"), ["candidate_id", "job_id"]
-        first = rows.where("reason is null").groupBy(*pair).agg(F.min("application_id").alias("_first"))
-        later = F.when(F.col("application_id") > F.col("_first"), "repeat")
-        rows = rows.join(first, pair, "left").withColumn("reason", F.coalesce("reason", later)).drop("_first")
-    return rows.select(*SCHEMAS[name].fieldNames(), "reason")
+        first = keys.where("reason is null").groupBy(*links).agg(F.min(key).alias("_first"))
+        later = F.when(F.col(key) > F.col("_first"), "repeat")
+        keys = keys.join(first, links, "left").withColumn("reason", F.coalesce("reason", later))
+    # Few rows have a reason, and these few can be sent to the others.
+    aside = kept(keys.where("reason is not null").select("_at", "reason"), f"{name}_reasons")
+    return rows.drop("reason").join(aside, "_at", "left").select(*SCHEMAS[name].fieldNames(), "reason")
 
 
 def rebuild_store(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -79,7 +83,7 @@ def rebuild_store(spark: SparkSession, root: str, target: str | None = None) ->
     with storage.work_folder(spark, "judged") as work, storage.publishing(spark, out, [*TABLE_NAMES, *aside.values()]) as folder:
         kept, sound = keeper(spark, work), {}
         for name in TABLE_NAMES:
-            rows = kept(judged(raw.get(name), name, sound, kept), name)
+            rows = judged(raw.get(name), name, sound, kept)
             sound[name] = rows.where("reason is null").drop("reason")
             sound[name].write.parquet(f"{folder}/{name}")
             rows.where("reason is not null").write.parquet(f"{folder}/{aside[name]}")

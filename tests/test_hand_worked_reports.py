@@ -222,7 +222,7 @@ def test_append_linked_tables(spark, tmp_path):
     assert {name: df.count() for name, df in after.items()} == dict(candidates=3, jobs=2, applications=3, interviews=2, offers=1, placements=0)
 
 
-@pytest.mark.parametrize("move", [transfers.append_linked_tables])
+@pytest.mark.parametrize("move", [transfers.append_linked_tables, transfers.rebuild_store])
 def test_only_keys_pass_through_the_linking_joins(spark, tmp_path, monkeypatch, move):
     written, keeper = [], transfers.keeper
 
