@@ -41,7 +41,9 @@ def write_synced(stored: Tables, export: Tables, work: str, folder: str) -> dict
     changed rows as `compared` does."""
     spark, changed = stored.spark, {}
     for name in TABLE_NAMES:
-        compared(stored.get(name), export.get(name), name).write.parquet(f"{work}/{name}")
+        # An unchanged row is written as it is now and not a second time as it was.
+        was = F.when(F.col("change").isNotNull(), F.col("old"))
+        compared(stored.get(name), export.get(name), name).withColumn("old", was).write.parquet(f"{work}/{name}")
         rows = spark.read.parquet(f"{work}/{name}")
         rows.where("new is not null").select("new.*").write.parquet(f"{folder}/{name}")
         changed[name] = rows.where("change is not null")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staffwise.model import DEFAULTS, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from staffwise.operators import constraints, upkeep
-from staffwise.operators.sync import row_history, sync_store
+from staffwise.operators.sync import row_history, sync_store, write_synced
 from staffwise.operators.transfers import rebuild_store
 from staffwise.sources import storage
 from staffwise.sources.tables import Tables, read_table
@@ -241,6 +241,14 @@ def test_sync_follows_the_export_and_keeps_old_versions(spark):
     assert row_history(spark, fresh(), "jobs").count() == 0
 
 
+def test_sync_writes_unchanged_rows_once(spark):
+    stored = tables(spark, jobs=[job(1), job(2)])
+    work, folder = fresh(), fresh()
+    write_synced(stored, tables(spark, jobs=[job(1), job(2, status="filled")]), work, folder)
+    compared = spark.read.parquet(f"{work}/jobs").orderBy("row_key").select("row_key", F.col("old").isNull().alias("left_out")).collect()
+    assert [tuple(r) for r in compared] == [(1, True), (2, False)]
+
+
 def test_rebuilt_store_breaks_no_constraint(spark, root):
     target = fresh()
     aside = rebuild_store(spark, f"{root}/odd", target).count()
