@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions.measures import DAY_MICROS, count_where, days_between, margin, utc_date
-from staffwise.plans.facts import applications_by_id, join_split_hot, placements_by_application, unique_rows
+from staffwise.plans.facts import applications_by_id, dealt, join_split_hot, placements_by_application, unique_rows
 from staffwise.sources import storage
 from staffwise.sources.tables import Tables, reads_tables
 
@@ -44,15 +44,18 @@ def with_outcomes(applications: DataFrame, t: Tables) -> DataFrame:
 def facts_per_application(t: Tables, work: str) -> DataFrame:
     """One row per application with its candidate, its job and what followed, as far as stored.
 
-    Jobs and candidates can be hot and are joined in several branches, so the bare applications are written to
-    `work` before each of these joins. The outcomes are joined last and once.
+    Jobs and candidates can be hot and are looked up in several branches, so the bare applications are written
+    to `work` first. Only their keys pass through these lookups; what is found is joined to them by
+    application_id, as the outcomes are.
     """
     jobs = t.jobs.select("job_id", "client_name", "job_title", "job_type", F.col("status").alias("job_status"), F.col("created_at").alias("job_created_at"))
     candidates = unique_rows(t.candidates, "candidate_id", "source", "primary_skill", done=t.deduplicated)
-    rows = applications_by_id(t, "candidate_id", "job_id", "applied_at", "stage")
+    bare = applications_by_id(t, "candidate_id", "job_id", "applied_at", "stage")
+    bare.write.parquet(f"{work}/applications")
+    rows = bare = t.spark.read.schema(bare.schema).parquet(f"{work}/applications")
     for parents, key in ((jobs, "job_id"), (candidates, "candidate_id")):
-        rows.write.parquet(f"{work}/before_{key}")
-        rows = join_split_hot(t.spark.read.schema(rows.schema).parquet(f"{work}/before_{key}"), parents, key, "left")
+        found = join_split_hot(bare.select("application_id", key), parents, key).drop(key)
+        rows = rows.join(dealt(found, "application_id"), "application_id", "left")
     return with_outcomes(rows, t).select(
         "application_id", "candidate_id", "job_id", "applied_at", "stage", "source", "primary_skill",
         "client_name", "job_title", "job_type", "job_status", "job_created_at",

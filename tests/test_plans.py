@@ -74,3 +74,9 @@ def test_application_facts_join_each_outcome_once(spark, root, tmp_path):
     assert [plan.count(f"{column}#") > 0 for column in ("scheduled_at", "offered_at", "start_date")] == [True] * 3
     scans = [line for line in plan.splitlines() if "Relation [" in line]
     assert sum("interview_id#" in line for line in scans) == sum("placement_id#" in line for line in scans) == 1
+
+
+def test_application_facts_carry_job_texts_through_one_shuffle(spark, root, tmp_path):
+    facts = journeys.facts_per_application(Tables.read(spark, f"{root}/sf0.001"), str(tmp_path))
+    plan = facts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression [application_id#") >= 2, plan
