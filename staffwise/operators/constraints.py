@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.model import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, TABLE_NAMES, UNIQUE_PAIR_CONSTRAINT
-from staffwise.plans.facts import join_split_hot
+from staffwise.plans.facts import dealt, join_split_hot
 from staffwise.sources.tables import Tables, reads_tables
 
 
@@ -154,14 +154,14 @@ def _foreign_keys(t: Tables) -> DataFrame:
         child = t.get(fk.child).where(F.col(fk.column).isNotNull()).select(
             F.col(PRIMARY_KEYS[fk.child]).alias("row_key"), F.col(fk.column).alias("missing_key")
         )
-        parent = t.get(fk.parent).select(F.col(fk.parent_column).alias("missing_key")).where(
-            F.col("missing_key").isNotNull()
-        ).distinct()
+        # Ids are so narrow that merged partitions would hold millions of them in one task.
+        parent = t.get(fk.parent).select(F.col(fk.parent_column).alias("missing_key")).where(F.col("missing_key").isNotNull())
+        parent = dealt(parent, "missing_key")
         if fk.hot_parents:
             # Dangling values first, from the distinct references, in which a hot parent (one job
             # holding a tenth of all applications) is a single row. Only rows with a dangling value are
             # then fetched; a missing parent can be hot itself, so the fetch splits hot keys off.
-            dangling = child.select("missing_key").distinct().join(parent, "missing_key", "left_anti")
+            dangling = dealt(child.select("missing_key").distinct().join(parent, "missing_key", "left_anti"), "missing_key")
             offending = join_split_hot(child, dangling, "missing_key", "left_semi")
         else:
             # References spread evenly (a few children per application): one anti-join.

@@ -76,6 +76,12 @@ def test_application_facts_join_each_outcome_once(spark, root, tmp_path):
     assert sum("interview_id#" in line for line in scans) == sum("placement_id#" in line for line in scans) == 1
 
 
+def test_missing_references_are_looked_up_in_all_shuffle_partitions(spark, root):
+    found = constraints.foreign_key_violations(Tables.read(spark, f"{root}/sf0.001"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") >= 5, plan
+
+
 def test_application_facts_carry_job_texts_through_one_shuffle(spark, root, tmp_path):
     facts = journeys.facts_per_application(Tables.read(spark, f"{root}/sf0.001"), str(tmp_path))
     plan = facts._jdf.queryExecution().optimizedPlan().toString()
