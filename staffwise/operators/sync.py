@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from staffwise.functions.measures import mean_of, ratio
 from staffwise.model import PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from staffwise.operators.upkeep import conform
+from staffwise.plans.facts import dealt
 from staffwise.plans.rollups import placement_totals_per_client
 from staffwise.sources import storage
 from staffwise.sources.tables import Tables
@@ -22,7 +23,8 @@ def compared(old: DataFrame, new: DataFrame, name: str) -> DataFrame:
     key, columns = PRIMARY_KEYS[name], SCHEMAS[name].fieldNames()
 
     def side(df: DataFrame, label: str) -> DataFrame:
-        return conform(df, name).dropDuplicates([key]).select(F.col(key).alias("row_key"), F.struct(*columns).alias(label))
+        # Dealt first, whole rows are sorted once for dropping copies and for the join, and not before the shuffle too.
+        return dealt(conform(df, name), key).dropDuplicates([key]).select(F.col(key).alias("row_key"), F.struct(*columns).alias(label))
 
     both = side(old, "old").join(side(new, "new"), "row_key", "full")
     differing = F.concat_ws(",", *[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns])

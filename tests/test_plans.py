@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from staffwise.operators import anomalies, constraints, cubes, estimates, forecast, history, journeys, quality, sales, scorecards
+from staffwise.operators import anomalies, constraints, cubes, estimates, forecast, history, journeys, quality, sales, scorecards, sync
 from staffwise.plans.refresh import KPI_REPORTS
 from staffwise.sources.tables import Tables
 
@@ -86,3 +86,9 @@ def test_application_facts_carry_job_texts_through_one_shuffle(spark, root, tmp_
     facts = journeys.facts_per_application(Tables.read(spark, f"{root}/sf0.001"), str(tmp_path))
     plan = facts._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression [application_id#") >= 2, plan
+
+
+def test_sync_sorts_whole_rows_once_a_side(spark, root):
+    stored = Tables.read(spark, f"{root}/sf0.001").applications
+    plan = sync.compared(stored, stored.where("application_id > 10"), "applications")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [application_id#") == 2, plan
