@@ -74,11 +74,10 @@ NOT_NULL_VIOLATIONS_SQL = "\nUNION ALL\n".join(
 def _primary_key(t: Tables) -> DataFrame:
     parts = []
     for table in TABLE_NAMES:
-        key = PRIMARY_KEYS[table]
+        # Nearly every id is a group of its own, so merged partitions would hold millions of groups in one task.
+        ids = dealt(t.get(table).select(F.col(PRIMARY_KEYS[table]).alias("row_key")).where(F.col("row_key").isNotNull()), "row_key")
         parts.append(
-            t.get(table)
-            .where(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias("row_key"))
+            ids.groupBy("row_key")
             .agg(F.count("*").alias("occurrences"))
             .where(F.col("occurrences") > 1)
             .select(F.lit(table).alias("table_name"), F.lit(f"{table}_pkey").alias("constraint_name"), "row_key", "occurrences")
@@ -101,9 +100,10 @@ PRIMARY_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
 
 def _unique_pairs(t: Tables) -> DataFrame:
     pairs = t.applications.where(F.col("candidate_id").isNotNull() & F.col("job_id").isNotNull())
+    # Copies meet by application, so that a pair held by very many applications is only counted in one task.
+    applications = dealt(pairs.select("candidate_id", "job_id", "application_id"), "application_id").distinct()
     return (
-        pairs.select("candidate_id", "job_id", "application_id")
-        .distinct()
+        dealt(applications.select("candidate_id", "job_id"), "candidate_id", "job_id")
         .groupBy("candidate_id", "job_id")
         .agg(F.count("*").alias("applications"))
         .where(F.col("applications") > 1)

@@ -82,6 +82,12 @@ def test_missing_references_are_looked_up_in_all_shuffle_partitions(spark, root)
     assert plan.count("REPARTITION_BY_NUM") >= 5, plan
 
 
+@pytest.mark.parametrize("check, shuffles", [(constraints.primary_key_violations, 6), (constraints.unique_violations, 2)])
+def test_repeated_keys_are_counted_in_all_shuffle_partitions(spark, root, check, shuffles):
+    plan = check(Tables.read(spark, f"{root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning") == shuffles, plan
+
+
 def test_application_facts_carry_job_texts_through_one_shuffle(spark, root, tmp_path):
     facts = journeys.facts_per_application(Tables.read(spark, f"{root}/sf0.001"), str(tmp_path))
     plan = facts._jdf.queryExecution().optimizedPlan().toString()
